@@ -72,10 +72,10 @@ def truncate_utf8(c: Column | str, limit: int) -> Column:
         for n in range(limit, max(limit - 4, 0), -1)
     ]
     cut = F.coalesce(*candidates, F.lit("")) if len(candidates) > 1 else candidates[0]
-    return F.when(F.octet_length(c) <= limit, c).otherwise(cut)
+    return F.when(c.isNull() | (F.octet_length(c) <= limit), c).otherwise(cut)
 
 
 def truncate_chars(c: Column | str, limit: int) -> Column:
     """Cut text to at most ``limit`` characters."""
     c = _col(c)
-    return F.when(F.length(c) <= limit, c).otherwise(F.substring(c, 1, limit))
+    return F.when(c.isNull() | (F.length(c) <= limit), c).otherwise(F.substring(c, 1, limit))

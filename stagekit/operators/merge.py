@@ -50,15 +50,22 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     tkeys = _resolve(target, keys, "target")
     _resolve(batch, keys, "batch")
     batch = align_to(batch, target)
-    any_null = reduce(lambda a, b: a | b, [F.col(f"`{k}`").isNull() for k in tkeys])
-    batch_keys = (
-        batch.select(*[F.col(f"`{t}`") for t in tkeys])
-        .filter(~reduce(lambda a, b: a | b, [F.col(f"`{k}`").isNull() for k in tkeys]))
-        .distinct()
-    )
-    kept = target.filter(~any_null).join(batch_keys, on=tkeys, how="left_anti")
-    return (
-        target.filter(any_null)
-        .unionByName(kept.select(*target.columns))
-        .unionByName(batch)
-    )
+    kept = anti_join_keys(target, batch.select(*[F.col(f"`{k}`") for k in tkeys]), tkeys)
+    return kept.unionByName(batch)
+
+
+def _any_null(keys: Sequence[str]):
+    return reduce(lambda a, b: a | b, [F.col(f"`{k}`").isNull() for k in keys])
+
+
+def anti_join_keys(left: DataFrame, right_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` whose key equals no non-NULL key of ``right_keys`` (plain equality).
+
+    Rows with a NULL in any key column can never match, so they bypass the join instead of all
+    hashing into one shuffle partition. The right side is reduced to its distinct non-NULL keys,
+    which adaptive execution broadcasts when their measured size allows.
+    """
+    keys = list(keys)
+    distinct_keys = right_keys.select(*[F.col(f"`{k}`") for k in keys]).filter(~_any_null(keys)).distinct()
+    matched_side = left.filter(~_any_null(keys)).join(distinct_keys, on=keys, how="left_anti")
+    return left.filter(_any_null(keys)).unionByName(matched_side.select(*left.columns))
