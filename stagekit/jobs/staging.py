@@ -8,14 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagekit.context import RunContext
-from stagekit.jobs.common import NIGHTLY
-from stagekit.session import read_table
-from stagekit.staging import TableLoad, stage_table
+from stagekit.jobs.common import (
+    NIGHTLY,
+    PREFERENCES_DATE_FIELDS,
+    PREFERENCES_FROM_DATE,
+    PREFERENCES_KEY,
+    PREFERENCES_TARGET,
+    catalog,
+    descriptors,
+)
+from stagekit.jobs.sqltext import NIGHTLY_AUDIT_SQL, conformed_preferences_sql, cut_sql, scrub_sql
+from stagekit.operators.audit import add_audit_columns
+from stagekit.operators.merge import upsert_by_key as upsert
+from stagekit.operators.quality import ReconciliationError
+from stagekit.plans.catalog import source_descriptors
+from stagekit.plans.columns import conform, select_columns, target_schema
+from stagekit.session import read_table, table_path
+from stagekit.sources.tables import (
+    clone_table,
+    read_current,
+    register_table,
+    replace_table,
+    table_exists,
+)
+from stagekit.staging import TableLoad, stage_many, stage_table
 
 # Orders staged in two runs: everything before 1999 first, then orders changed after the bound.
 ORDERS_SEED_BEFORE = "1999-01-01 00:00:00"
 ORDERS_FROM_DATE = dt.datetime(1998, 1, 1, 0, 0, 45)
 
+REPORT_SCHEMA = (
+    "src_table string, tgt_table string, src_cnt bigint, tgt_cnt bigint, diff bigint, "
+    "pct_diff double, passed boolean"
+)
+
 
 def incremental_orders_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed an orders target as run 1, upsert changed orders as run 2, count rows per run id.
@@ -44,3 +70,230 @@ def incremental_orders_run_counts(spark: SparkSession, data_dir: str) -> DataFra
         run2,
     )
     return published.groupBy("etl_run_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _prefs_load(spark: SparkSession, data_dir: str, **options) -> TableLoad:
+    return TableLoad(
+        read_table(spark, data_dir, "user_preferences"),
+        PREFERENCES_TARGET,
+        descriptors=descriptors(spark, data_dir, "user_preferences"),
+        src_name="user_preferences",
+        **options,
+    )
+
+
+def _attach_staged_target(spark: SparkSession, data_dir: str, name: str = PREFERENCES_TARGET) -> None:
+    """Attach the warehouse's current preference target as table ``name``."""
+    register_table(spark, name, table_path(data_dir, "staged_user_preferences"))
+
+
+def stage_full_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot-load user_preferences into stg_user_preferences and return the published rows."""
+    published, _ = stage_table(spark, _prefs_load(spark, data_dir), NIGHTLY)
+    return published
+
+
+def stage_incremental_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert preference rows changed since 2026-10-31 into the existing target by key."""
+    _attach_staged_target(spark, data_dir)
+    load = _prefs_load(
+        spark,
+        data_dir,
+        incremental=True,
+        key_fields=PREFERENCES_KEY,
+        date_fields=PREFERENCES_DATE_FIELDS,
+        from_date=PREFERENCES_FROM_DATE,
+    )
+    published, _ = stage_table(spark, load, NIGHTLY)
+    return published
+
+
+def stage_full_reconcile_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A filtered snapshot load that fails reconciliation; the old target is returned unchanged."""
+    _attach_staged_target(spark, data_dir)
+    load = _prefs_load(
+        spark, data_dir, date_fields=PREFERENCES_DATE_FIELDS, from_date=PREFERENCES_FROM_DATE
+    )
+    try:
+        stage_table(spark, load, NIGHTLY)
+    except ReconciliationError:
+        return read_current(spark, PREFERENCES_TARGET)
+    raise RuntimeError("the filtered snapshot load was expected to fail reconciliation")
+
+
+def _conformed_batch(spark: SparkSession, data_dir: str, rows) -> DataFrame:
+    cols = select_columns(descriptors(spark, data_dir, "user_preferences"))
+    prefs = read_table(spark, data_dir, "user_preferences").filter(rows)
+    return add_audit_columns(conform(prefs, cols), NIGHTLY)
+
+
+def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User 1's conformed preferences upserted into the target on (id, type id)."""
+    target = read_table(spark, data_dir, "staged_user_preferences")
+    batch = _conformed_batch(spark, data_dir, F.col("user_id") == 1)
+    return upsert(target, batch, ["user_preference_id", "user_preference_type_id"])
+
+
+def replace_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target replaced by the conformed inactive preferences; returns the new contents."""
+    _attach_staged_target(spark, data_dir)
+    batch = _conformed_batch(spark, data_dir, F.col("is_active") == F.lit(False))
+    replaced, _ = replace_table(spark, PREFERENCES_TARGET, batch)
+    return replaced
+
+
+def clone_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns and row counts of the target after a full clone and after an incremental one."""
+    cols = select_columns(descriptors(spark, data_dir, "user_preferences"))
+    schema = target_schema(cols)
+    rows = []
+    clone_table(spark, PREFERENCES_TARGET, schema, incremental=False)
+    for run in ("full", "incremental"):
+        if run == "incremental":
+            _attach_staged_target(spark, data_dir)
+            clone_table(spark, PREFERENCES_TARGET, schema, incremental=True)
+        table = read_current(spark, PREFERENCES_TARGET)
+        n = table.count()
+        rows += [
+            (run, i + 1, f.name, f.dataType.simpleString(), n)
+            for i, f in enumerate(table.schema.fields)
+        ]
+    return spark.createDataFrame(
+        rows, "run string, ordinal int, column_name string, data_type string, table_rows bigint"
+    )
+
+
+def _report_frame(spark: SparkSession, reports) -> DataFrame:
+    return spark.createDataFrame([r.as_row() for r in reports], REPORT_SCHEMA)
+
+
+def _catalog_load(spark: SparkSession, data_dir: str, table: str, target: str, **options) -> TableLoad:
+    found = source_descriptors(catalog(spark, data_dir), f"dbo.{table}")
+    return TableLoad(
+        read_table(spark, data_dir, table), target, descriptors=found, src_name=table, **options
+    )
+
+
+def stage_many_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage categories, types and users in order under one run context; one report per pair."""
+    loads = [
+        lambda t=t: _catalog_load(spark, data_dir, t, f"stg_{t}")
+        for t in ("preference_categories", "preference_types", "app_users")
+    ]
+    return _report_frame(spark, stage_many(spark, loads, NIGHTLY))
+
+
+def stage_full_app_users_selected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot-load selected, renamed user columns into stg_app_users."""
+    selectors = [
+        ("user_id", "user_id"),
+        ("login", "user_login"),
+        ("display_name", "name"),
+        ("roles", "roles"),
+        ("is_active", "partition"),
+        ("row_guid", "row_guid"),
+    ]
+    load = _catalog_load(spark, data_dir, "app_users", "stg_app_users", selectors=selectors)
+    published, _ = stage_table(spark, load, NIGHTLY)
+    return published
+
+
+def stage_many_shared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage nation, supplier and customer in order, typed from their own schemas."""
+    loads = [
+        lambda t=t: TableLoad(read_table(spark, data_dir, t), f"stg_{t}", src_name=t)
+        for t in ("nation", "supplier", "customer")
+    ]
+    return _report_frame(spark, stage_many(spark, loads, NIGHTLY))
+
+
+def stage_many_stops_at_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage three pairs whose second source is missing; report passed, failed and not_run."""
+    pairs = [
+        ("preference_categories", "stg_cat_ok"),
+        ("dbo.no_such_table", "stg_missing"),
+        ("app_users", "stg_users_later"),
+    ]
+    loads = [
+        (lambda s=s, t=t: _catalog_load(spark, data_dir, s.split(".")[-1], t))
+        for s, t in pairs
+    ]
+    done = 0
+    try:
+        done = len(stage_many(spark, loads, NIGHTLY))
+    except Exception as exc:
+        done = len(getattr(exc, "reports", []))
+    rows = []
+    for i, (src, tgt) in enumerate(pairs):
+        if i < done:
+            status = "passed"
+        elif i == done:
+            status = "failed"
+        else:
+            status = "not_run" if not table_exists(spark, tgt) else "ran"
+        rows.append((i + 1, src, status))
+    return spark.createDataFrame(rows, "position int, src_table string, status string")
+
+
+# Reference SQL (DuckDB dialect) for the staging jobs whose rows SQL can state.
+
+STAGED_PREFERENCES_SQL = f"""
+select *, {NIGHTLY_AUDIT_SQL} from ({conformed_preferences_sql()})
+"""
+
+INCREMENTAL_PREFERENCES_SQL = f"""
+with batch as (
+  select *, {NIGHTLY_AUDIT_SQL}
+  from ({conformed_preferences_sql()})
+  where created_on > timestamp '2026-10-31 00:00:00' or modified_on > timestamp '2026-10-31 00:00:00')
+select * from staged_user_preferences t
+where t.user_preference_id is null
+   or not exists (select 1 from batch b where b.user_preference_id = t.user_preference_id)
+union all
+select * from batch
+"""
+
+UPSERTED_USER_ONE_SQL = f"""
+with batch as (
+  select *, {NIGHTLY_AUDIT_SQL}
+  from ({conformed_preferences_sql()}) where user_id = 1)
+select * from staged_user_preferences t
+where not exists (select 1 from batch b where b.user_preference_id = t.user_preference_id
+                  and b.user_preference_type_id = t.user_preference_type_id)
+union all
+select * from batch
+"""
+
+REPLACED_WITH_INACTIVE_SQL = f"""
+select *, {NIGHTLY_AUDIT_SQL}
+from ({conformed_preferences_sql()}) where is_active = 0
+"""
+
+UNCHANGED_TARGET_SQL = "select * from staged_user_preferences"
+
+SHARED_TABLE_REPORT_SQL = """
+select 'nation' as src_table, 'stg_nation' as tgt_table, count(*) as src_cnt, count(*) as tgt_cnt,
+       0::bigint as diff, 0.0::double as pct_diff, true as passed from nation
+union all select 'supplier', 'stg_supplier', count(*), count(*), 0, 0.0, true from supplier
+union all select 'customer', 'stg_customer', count(*), count(*), 0, 0.0, true from customer
+"""
+
+REFERENCE_TABLE_REPORT_SQL = """
+select 'preference_categories' as src_table, 'stg_preference_categories' as tgt_table,
+       count(*) as src_cnt, count(*) as tgt_cnt, 0::bigint as diff, 0.0::double as pct_diff,
+       true as passed from preference_categories
+union all select 'preference_types', 'stg_preference_types', count(*), count(*), 0, 0.0, true
+  from preference_types
+union all select 'app_users', 'stg_app_users', count(*), count(*), 0, 0.0, true from app_users
+"""
+
+SELECTED_USERS_SQL = f"""
+select user_id,
+       {cut_sql(scrub_sql("login"), 120)} as user_login,
+       {cut_sql(scrub_sql("display_name"), 200)} as name,
+       to_json(roles)::varchar as roles,
+       cast(is_active as smallint) as v_partition,
+       {cut_sql(scrub_sql("row_guid"), 36)} as row_guid,
+       {NIGHTLY_AUDIT_SQL}
+from app_users
+"""

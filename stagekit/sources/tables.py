@@ -106,3 +106,20 @@ def publish(spark: SparkSession, name: str, version: WrittenVersion, schema: T.S
 def read_version(spark: SparkSession, version: WrittenVersion, schema: T.StructType) -> DataFrame:
     """The rows of a written version, read straight from its folder."""
     return spark.read.schema(schema).parquet(version.location)
+
+
+def replace_table(spark: SparkSession, name: str, df: DataFrame) -> tuple[DataFrame, WrittenVersion]:
+    """Replace every row of table ``name`` with ``df``: write a new version, then switch to it.
+
+    An empty ``df`` empties the table. Readers of the table see the old rows until the switch.
+    """
+    version = write_version(df, name)
+    publish(spark, name, version, df.schema)
+    return read_version(spark, version, df.schema), version
+
+
+def read_current(spark: SparkSession, name: str) -> DataFrame:
+    """The rows table ``name`` holds now, read from its current location."""
+    location = table_location(spark, name)
+    schema = spark.table(name).schema
+    return spark.read.schema(schema).parquet(location)
