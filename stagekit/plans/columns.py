@@ -104,7 +104,7 @@ def conform_column(
             )
         return text
     if staging.type_name == "timestamp_ntz" and isinstance(source_type, T.StringType):
-        return F.try_cast(c, "timestamp_ntz")
+        return c.try_cast("timestamp_ntz")
     return c.cast(staging.type_name)
 
 
