@@ -114,7 +114,7 @@ group by manifest_id
 """
 
 COMMA_CONFLICTS_SQL = """
-select distinct user_preference_id, column_name from (
+select distinct user_preference_id, x.c as column_name from (
   select user_preference_id, unnest([
     {'c': 'preference_value', 'v': coalesce(preference_value, 'None')},
     {'c': 'numeric_value', 'v': coalesce(cast(numeric_value as varchar), 'None')},

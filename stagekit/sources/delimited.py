@@ -137,15 +137,39 @@ def read_lines(spark: SparkSession, paths: Sequence[str], *, gzip: bool | None =
     """
     copies = Counter(paths)
     unique = list(copies)
-    raw = spark.read.option("lineSep", LINE_SEPARATOR).text(unique)
-    file_path = F.col("_metadata.file_path")
+    raw = spark.read.option("lineSep", LINE_SEPARATOR).text(unique).select(
+        "value",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("file_block_start"),
+    )
+    out = number_lines(raw, gzip=gzip)
+    repeated = {p: n for p, n in copies.items() if n > 1}
+    if repeated:
+        # A path listed k times is read once and its lines repeated k times.
+        n = F.lit(1)
+        for p, k in repeated.items():
+            q = qualify(spark, p)
+            hit = (F.col("source_file") == q) | F.col("source_file").startswith(q + "/")
+            n = F.when(hit, F.lit(k)).otherwise(n)
+        out = out.withColumn("_copy", F.explode(F.sequence(F.lit(1), n))).drop("_copy")
+    return out
+
+
+def number_lines(raw: DataFrame, *, gzip: bool | None = None) -> DataFrame:
+    """Number the lines of ``raw`` (value, file_path, file_block_start) within their files.
+
+    Every split of a file is read by one task in file order, so a row's position within its split
+    plus the lines of the file's earlier splits gives its number. The per-split counts form a small
+    table with one row per split, broadcast back to the lines; the lines are never shuffled.
+    """
+    file_path = F.col("file_path")
     if gzip:
-        file_path = F.when(
-            file_path.endswith(".gz"), file_path
-        ).otherwise(F.raise_error(F.concat(F.lit("gzip file without .gz suffix: "), file_path)))
+        file_path = F.when(file_path.endswith(".gz"), file_path).otherwise(
+            F.raise_error(F.concat(F.lit("gzip file without .gz suffix: "), file_path))
+        )
     rows = raw.select(
         file_path.alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
         F.col("value"),
     )
@@ -158,21 +182,11 @@ def read_lines(spark: SparkSession, paths: Sequence[str], *, gzip: bool | None =
     splits = splits.select("source_file", "_block", "_first", F.coalesce(earlier, F.lit(0)).alias("_base"))
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(value)
-    out = rows.join(F.broadcast(splits), ["source_file", "_block"]).select(
+    return rows.join(F.broadcast(splits), ["source_file", "_block"]).select(
         "source_file",
         (F.col("_base") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
         line.alias("line"),
     )
-    repeated = {p: n for p, n in copies.items() if n > 1}
-    if repeated:
-        # A path listed k times is read once and its lines repeated k times.
-        n = F.lit(1)
-        for p, k in repeated.items():
-            q = qualify(spark, p)
-            hit = (F.col("source_file") == q) | F.col("source_file").startswith(q + "/")
-            n = F.when(hit, F.lit(k)).otherwise(n)
-        out = out.withColumn("_copy", F.explode(F.sequence(F.lit(1), n))).drop("_copy")
-    return out
 
 
 def qualify(spark: SparkSession, path: str) -> str:
