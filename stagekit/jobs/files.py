@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagekit.jobs.common import NIGHTLY, PREFERENCES_TARGET, descriptors
+from stagekit.jobs.sqltext import NIGHTLY_AUDIT_SQL, conformed_preferences_sql, scrub_sql
 from stagekit.operators.audit import add_audit_columns
 from stagekit.plans.columns import AUDIT_COLUMNS, select_columns, target_schema
 from stagekit.session import new_run_dir, read_table, table_path
@@ -123,3 +124,37 @@ select distinct user_preference_id, x.c as column_name from (
     {'c': 'reminder_time', 'v': coalesce(reminder_time, 'None')}]) as x
   from user_preferences) where contains(x.v, ',')
 """
+
+
+def _ts_text_sql(c: str) -> str:
+    return (
+        f"coalesce(case when microsecond({c}) % 1000000 = 0 then strftime({c}, '%Y-%m-%d %H:%M:%S') "
+        f"else strftime({c}, '%Y-%m-%d %H:%M:%S.%f') end, 'None')"
+    )
+
+
+EXPORTED_LINES_SQL = f"""
+select concat_ws(chr(9),
+  coalesce(cast(user_preference_id as varchar), 'None'),
+  coalesce(cast(user_id as varchar), 'None'),
+  coalesce(cast(user_preference_type_id as varchar), 'None'),
+  coalesce({scrub_sql('preference_value')}, 'None'),
+  coalesce(cast(numeric_value as varchar), 'None'),
+  coalesce(cast(cast(is_active as integer) as varchar), 'None'),
+  {_ts_text_sql('created_on')},
+  {_ts_text_sql('modified_on')},
+  coalesce({scrub_sql('created_by')}, 'None'),
+  coalesce({scrub_sql('modified_by')}, 'None'),
+  coalesce(upper(hex(row_version)), 'None'),
+  coalesce({scrub_sql('reminder_time')}, 'None'),
+  'PREFS', '2027-01-05 03:00:00', '2027-01-05 03:00:00', '1799118000') as line
+from user_preferences
+"""
+
+ROUND_TRIP_ROWS_SQL = f"""
+select user_preference_id, user_id, user_preference_type_id, nullif(preference_value, 'None') as preference_value,
+       numeric_value, is_active, created_on, modified_on, nullif(created_by, 'None') as created_by,
+       nullif(modified_by, 'None') as modified_by, nullif(row_version, 'None') as row_version,
+       nullif(reminder_time, 'None') as reminder_time, {NIGHTLY_AUDIT_SQL}
+from ({conformed_preferences_sql()})
+"""

@@ -72,7 +72,7 @@ def incremental_orders_run_counts(spark: SparkSession, data_dir: str) -> DataFra
     return published.groupBy("etl_run_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _prefs_load(spark: SparkSession, data_dir: str, **options) -> TableLoad:
+def preferences_load(spark: SparkSession, data_dir: str, **options) -> TableLoad:
     return TableLoad(
         read_table(spark, data_dir, "user_preferences"),
         PREFERENCES_TARGET,
@@ -82,21 +82,21 @@ def _prefs_load(spark: SparkSession, data_dir: str, **options) -> TableLoad:
     )
 
 
-def _attach_staged_target(spark: SparkSession, data_dir: str, name: str = PREFERENCES_TARGET) -> None:
+def attach_staged_target(spark: SparkSession, data_dir: str, name: str = PREFERENCES_TARGET) -> None:
     """Attach the warehouse's current preference target as table ``name``."""
     register_table(spark, name, table_path(data_dir, "staged_user_preferences"))
 
 
 def stage_full_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot-load user_preferences into stg_user_preferences and return the published rows."""
-    published, _ = stage_table(spark, _prefs_load(spark, data_dir), NIGHTLY)
+    published, _ = stage_table(spark, preferences_load(spark, data_dir), NIGHTLY)
     return published
 
 
 def stage_incremental_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert preference rows changed since 2026-10-31 into the existing target by key."""
-    _attach_staged_target(spark, data_dir)
-    load = _prefs_load(
+    attach_staged_target(spark, data_dir)
+    load = preferences_load(
         spark,
         data_dir,
         incremental=True,
@@ -110,8 +110,8 @@ def stage_incremental_user_preferences(spark: SparkSession, data_dir: str) -> Da
 
 def stage_full_reconcile_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """A filtered snapshot load that fails reconciliation; the old target is returned unchanged."""
-    _attach_staged_target(spark, data_dir)
-    load = _prefs_load(
+    attach_staged_target(spark, data_dir)
+    load = preferences_load(
         spark, data_dir, date_fields=PREFERENCES_DATE_FIELDS, from_date=PREFERENCES_FROM_DATE
     )
     try:
@@ -136,7 +136,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target replaced by the conformed inactive preferences; returns the new contents."""
-    _attach_staged_target(spark, data_dir)
+    attach_staged_target(spark, data_dir)
     batch = _conformed_batch(spark, data_dir, F.col("is_active") == F.lit(False))
     replaced, _ = replace_table(spark, PREFERENCES_TARGET, batch)
     return replaced
@@ -150,7 +150,7 @@ def clone_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
     clone_table(spark, PREFERENCES_TARGET, schema, incremental=False)
     for run in ("full", "incremental"):
         if run == "incremental":
-            _attach_staged_target(spark, data_dir)
+            attach_staged_target(spark, data_dir)
             clone_table(spark, PREFERENCES_TARGET, schema, incremental=True)
         table = read_current(spark, PREFERENCES_TARGET)
         n = table.count()
