@@ -24,7 +24,12 @@ def timestamp_literal(value: dt.datetime, data_type: T.DataType) -> Column:
 
 
 def changed_since(df: DataFrame, from_date: dt.datetime, date_fields: Sequence[str]) -> Column:
-    """True where any date column is strictly after the floored bound; NULL never matches."""
+    """True where any date column is strictly after the floored bound.
+
+    A NULL date never matches: the condition is then false or NULL, and a filter drops both. The
+    bare disjunction of column comparisons is what the Parquet and JDBC scans accept as a pushed
+    filter; negate it with ``unchanged_since``.
+    """
     bound = floor_to_minute(from_date)
     types = {f.name.lower(): f for f in df.schema.fields}
     cond = None
@@ -34,7 +39,12 @@ def changed_since(df: DataFrame, from_date: dt.datetime, date_fields: Sequence[s
             raise KeyError(f"date field {name!r} is not a column of the source")
         term = F.col(f"`{field.name}`") > timestamp_literal(bound, field.dataType)
         cond = term if cond is None else (cond | term)
-    return F.coalesce(cond, F.lit(False))
+    return cond
+
+
+def unchanged_since(df: DataFrame, from_date: dt.datetime, date_fields: Sequence[str]) -> Column:
+    """True where no date column is after the floored bound (NULL dates count as not after)."""
+    return ~F.coalesce(changed_since(df, from_date, date_fields), F.lit(False))
 
 
 def filter_changed_rows(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagekit.operators.changes import changed_since
+from stagekit.operators.changes import unchanged_since
 from stagekit.operators.merge import anti_join_keys
 
 SOURCE_BIT = 1
@@ -54,5 +54,5 @@ def missed_late_rows(
     A row qualifies when its key equals no non-NULL target key (a NULL source key counts as
     missing) and none of its date fields is after the floored bound.
     """
-    unchanged = source.filter(~changed_since(source, from_date, date_fields))
+    unchanged = source.filter(unchanged_since(source, from_date, date_fields))
     return anti_join_keys(unchanged, target.select(key), [key])

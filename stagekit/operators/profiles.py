@@ -10,9 +10,11 @@ from pyspark.sql import types as T
 
 from stagekit.functions.text import NULL_SENTINEL, SCRUBBED_CHARACTERS
 
-# Relative standard deviation asked of the distinct-count sketch: about 1%, so estimates stay
-# well inside a 5% band.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2^14 buckets, a relative standard error of about 0.8%, so
+# estimates stay well inside a 5% band. Each sketch is 16 KiB whatever the table size.
+SKETCH_LG_K = 14
+# Types the sketch hashes directly; others are hashed by their exact text form.
+_SKETCHED_AS_IS = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
 
 _CONTROL_PATTERN = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in SCRUBBED_CHARACTERS) + "]"
 
@@ -54,20 +56,23 @@ def text_profile(df: DataFrame, limits: Mapping[str, int | None]) -> DataFrame:
     return _unpivot(df.agg(*aggs), list(limits), fields, types)
 
 
-def distinct_profile(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_profile(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row per column: exact rows and NULLs, and a sketch estimate of distinct values.
 
-    The estimate is a HyperLogLog++ sketch merged across tasks, so its memory is fixed whatever
-    the table size, and binary values are hashed by their bytes.
+    The estimate is a HyperLogLog sketch built per task and merged, so memory is fixed whatever
+    the table size. Text is hashed exactly (case and blanks count) and binary values by their
+    bytes; other types by their exact text form.
     """
     aggs = []
     names = df.columns
-    for n in names:
+    for f in df.schema.fields:
+        n = f.name
         c = F.col(f"`{n}`")
+        hashed = c if isinstance(f.dataType, _SKETCHED_AS_IS) else c.cast("string")
         aggs += [
             F.count(F.lit(1)).alias(f"{n}__rows"),
             F.count_if(c.isNull()).alias(f"{n}__nulls"),
-            F.approx_count_distinct(c, rsd).alias(f"{n}__approx_distinct"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)).alias(f"{n}__approx_distinct"),
         ]
     types = {"rows": "bigint", "nulls": "bigint", "approx_distinct": "double"}
     return _unpivot(df.agg(*aggs), names, ["rows", "nulls", "approx_distinct"], types)
@@ -92,31 +97,43 @@ def rows_by_run(
     )
 
 
-def _orderable(df: DataFrame) -> list:
-    """Every column in a form that can be ordered, so whole rows can be compared by min and max."""
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        out.append(F.to_json(c).alias(f.name) if isinstance(f.dataType, T.MapType) else c)
-    return out
+def row_fingerprints(df: DataFrame) -> tuple:
+    """Two independent hashes of every whole row, each with the row's NULL pattern mixed in.
+
+    Hash functions skip NULL fields, so the positions of NULLs are hashed as well; otherwise
+    ('x', NULL) and (NULL, 'x') would agree. Two rows with different values agree on both the
+    64-bit and the 32-bit hash only by a chance of about 2^-96.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    nulls = F.concat_ws("", *[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    return F.xxhash64(nulls, *cols), F.hash(nulls, *cols)
 
 
 def repeated_keys(target: DataFrame, key: str, run_col: str = "etl_run_id") -> DataFrame:
     """Keys held by two or more rows, plus the NULL key when NULL-key rows exist.
 
-    ``identical`` is true when all rows of the key are equal in every column: the least and the
-    greatest whole row agree. Both are ordinary aggregates, combined map-side, so a key holding a
-    large share of the rows never gathers its rows in one task.
+    ``identical`` is true when all rows of the key are equal in every column, which is tested by
+    the least and greatest row fingerprints agreeing. Every aggregate keeps a fixed-width buffer,
+    so Spark aggregates by hashing with map-side combining and never sorts the table; a key with
+    a large share of the rows is reduced in every task before the shuffle.
     """
-    row = F.struct(*_orderable(target))
+    wide, narrow = row_fingerprints(target)
     return (
-        target.groupBy(key)
+        target.select(key, run_col, wide.alias("_h1"), narrow.alias("_h2"))
+        .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.countDistinct(run_col).alias("runs"),
-            F.min(row).alias("_lo"),
-            F.max(row).alias("_hi"),
+            F.min("_h1").alias("_lo1"),
+            F.max("_h1").alias("_hi1"),
+            F.min("_h2").alias("_lo2"),
+            F.max("_h2").alias("_hi2"),
         )
         .filter((F.col("rows") >= 2) | F.col(key).isNull())
-        .select(key, "rows", "runs", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+        .select(
+            key,
+            "rows",
+            "runs",
+            ((F.col("_lo1") == F.col("_hi1")) & (F.col("_lo2") == F.col("_hi2"))).alias("identical"),
+        )
     )
