@@ -71,7 +71,7 @@ def truncate_utf8(c: Column | str, limit: int) -> Column:
         F.try_validate_utf8(F.substring(raw, 1, n).cast("string"))
         for n in range(limit, max(limit - 4, 0), -1)
     ]
-    cut = F.coalesce(*candidates, F.lit("")) if len(candidates) > 1 else candidates[0]
+    cut = F.coalesce(*candidates, F.lit(""))
     return F.when(c.isNull() | (F.octet_length(c) <= limit), c).otherwise(cut)
 
 

@@ -237,6 +237,16 @@ def stage_many_stops_at_failure(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Reference SQL (DuckDB dialect) for the staging jobs whose rows SQL can state.
 
+ORDERS_RUN_COUNTS_SQL = """
+with seeded as (select o_orderkey, 1 as etl_run_id from orders
+                where o_orderdate < timestamp '1999-01-01 00:00:00'),
+batch as (select o_orderkey, 2 as etl_run_id from orders
+          where o_orderdate > timestamp '1998-01-01 00:00:00')
+select cast(etl_run_id as bigint) as etl_run_id, count(*) as rows from (
+  select * from seeded s where not exists (select 1 from batch b where b.o_orderkey = s.o_orderkey)
+  union all select * from batch) group by 1
+"""
+
 STAGED_PREFERENCES_SQL = f"""
 select *, {NIGHTLY_AUDIT_SQL} from ({conformed_preferences_sql()})
 """

@@ -148,8 +148,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str], *, gzip: bool | None =
         # A path listed k times is read once and its lines repeated k times.
         n = F.lit(1)
         for p, k in repeated.items():
-            q = qualify(spark, p)
-            hit = (F.col("source_file") == q) | F.col("source_file").startswith(q + "/")
+            q = qualified_path(spark, p)
+            hit = F.col("source_file").endswith(q) | F.col("source_file").contains(q + "/")
             n = F.when(hit, F.lit(k)).otherwise(n)
         out = out.withColumn("_copy", F.explode(F.sequence(F.lit(1), n))).drop("_copy")
     return out
@@ -189,12 +189,12 @@ def number_lines(raw: DataFrame, *, gzip: bool | None = None) -> DataFrame:
     )
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """A path in the fully qualified form Spark reports for files read from it."""
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The absolute, URL-encoded path part of ``path``, as it appears in reported file paths."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toUri().toString()
+    return fs.makeQualified(hpath).toUri().getRawPath().rstrip("/")
 
 
 # ---------------------------------------------------------------- parsing
