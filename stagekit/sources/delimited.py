@@ -10,6 +10,7 @@ convert, with the reason and the first failing position.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -316,7 +317,7 @@ def load_delimited(
         "field",
     )
     attempt = new_run_dir(spark, f"loads/{target or 'delimited'}")
-    obs = Observation(f"load_{abs(hash(attempt))}")
+    obs = Observation(f"load_{uuid.uuid4().hex}")
     out.observe(
         obs,
         F.count_if(F.col(STATUS_COLUMN) == "good").alias("good"),

@@ -8,6 +8,7 @@ plan still reads can never happen.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,11 +78,11 @@ class WrittenVersion:
     rows: int
 
 
-def write_version(df: DataFrame, name: str, extra_metrics: dict | None = None) -> WrittenVersion:
+def write_version(df: DataFrame, name: str) -> WrittenVersion:
     """Write ``df`` as a new version folder of table ``name`` and count its rows while writing."""
     spark = df.sparkSession
     location = new_run_dir(spark, f"tables/{name}")
-    obs = Observation(f"write_{abs(hash(location))}")
+    obs = Observation(f"write_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(location)
     return WrittenVersion(location, int(obs.get["rows"]))
 

@@ -9,10 +9,12 @@ stay on the executors and only counts reach the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagekit.context import RunContext
@@ -107,8 +109,17 @@ def prepare_load(spark: SparkSession, load: TableLoad, context: RunContext) -> S
         if clone_table(spark, load.target, schema, incremental=True) is False:
             check_columns(schema, spark.table(load.target).schema, raise_on_mismatch=True)
 
-    src_cnt = load.source.count()
-    batch = filter_changed_rows(load.source, load.from_date, load.date_fields)
+    filtered = load.from_date is not None and bool(load.date_fields)
+    source_seen = None
+    if filtered or load.incremental:
+        # A separate count keeps the change filter pushed into the batch's scan.
+        src_cnt = load.source.count()
+        source = load.source
+    else:
+        # Without a filter every source row passes through the write, so the write counts them.
+        source_seen = Observation(f"source_{uuid.uuid4().hex}")
+        source = load.source.observe(source_seen, F.count(F.lit(1)).alias("rows"))
+    batch = filter_changed_rows(source, load.from_date, load.date_fields)
     batch = add_audit_columns(conform(batch, columns, limit_unit=load.limit_unit), context)
     if load.incremental:
         current = spark.table(load.target)
@@ -117,6 +128,8 @@ def prepare_load(spark: SparkSession, load: TableLoad, context: RunContext) -> S
     else:
         new_target = batch
     version = write_version(new_target, load.target)
+    if source_seen is not None:
+        src_cnt = int(source_seen.get["rows"])
     result = reconcile(src_cnt, version.rows, load.threshold)
     report = StageReport(
         load.src_name or load.target, load.target, result, version, columns=columns
