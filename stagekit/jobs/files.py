@@ -23,7 +23,7 @@ from stagekit.sources.delimited import (
     read_loaded,
     LINE_SEPARATOR,
 )
-from stagekit.sources.manifests import manifest_coverage as coverage, manifest_documents
+from stagekit.sources.manifests import load_manifest, manifest_coverage as coverage, manifest_documents
 from stagekit.sources.tables import register_table
 
 # The warehouse environment and target name that key the default extract location.
@@ -83,6 +83,19 @@ def load_preference_extracts(
     return read_loaded(spark, result, schema), result
 
 
+def load_preference_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    paths: Sequence[str],
+    *,
+    max_errors: int = 0,
+) -> tuple[DataFrame, LoadResult]:
+    """Load the files of one manifest into the preference columns; a missing file fails it."""
+    schema, limits = preference_target(spark, data_dir)
+    result = load_manifest(spark, paths, schema, limits=limits, max_errors=max_errors)
+    return read_loaded(spark, result, schema), result
+
+
 def export_load_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export user_preferences, load the files back with no rejects allowed, return the rows."""
     path = export_preferences(spark, data_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 
 import pandas as pd
@@ -13,6 +14,9 @@ from pyspark.sql import types as T
 from stagekit.session import path_exists
 
 
+LOG = logging.getLogger("stagekit.manifests")
+
+
 class MissingManifestFiles(FileNotFoundError):
     """A manifest lists files that do not exist; every entry is mandatory."""
 
@@ -72,4 +76,29 @@ def check_manifest(spark: SparkSession, paths: Sequence[str]) -> None:
     """Raise ``MissingManifestFiles`` unless every listed path exists."""
     missing = [p for p in dict.fromkeys(paths) if not path_exists(spark, p)]
     if missing:
+        LOG.warning("manifest cannot load; missing files: %s", missing)
         raise MissingManifestFiles(missing)
+
+
+def load_manifest(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: T.StructType,
+    *,
+    target: str | None = None,
+    limits: dict[str, int | None] | None = None,
+    fmt=None,
+    max_errors: int = 0,
+):
+    """Load exactly the listed files as one batch, every entry mandatory.
+
+    A path listed twice is read twice. Any missing path raises ``MissingManifestFiles`` before
+    anything is read, so the target is unchanged.
+    """
+    from stagekit.sources.delimited import DelimitedFormat, load_delimited
+
+    check_manifest(spark, paths)
+    return load_delimited(
+        spark, list(paths), schema, target=target, limits=limits,
+        fmt=fmt or DelimitedFormat(), max_errors=max_errors,
+    )

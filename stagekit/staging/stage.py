@@ -9,6 +9,7 @@ stay on the executors and only counts reach the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -42,6 +43,9 @@ from stagekit.sources.tables import (
 )
 
 
+LOG = logging.getLogger("stagekit.staging")
+
+
 @dataclass(frozen=True)
 class TableLoad:
     """What to stage: a source, its descriptors, a target name and the load options."""
@@ -134,6 +138,11 @@ def prepare_load(spark: SparkSession, load: TableLoad, context: RunContext) -> S
     report = StageReport(
         load.src_name or load.target, load.target, result, version, columns=columns
     )
+    LOG.info(
+        "reconciled %s -> %s: src_cnt=%d tgt_cnt=%d diff=%d pct_diff=%s passed=%s",
+        report.src_table, report.tgt_table, result.src_cnt, result.tgt_cnt, result.diff,
+        result.pct_diff, result.passed,
+    )
     if not result.passed:
         delete_own_dir(spark, version.location)
         raise ReconciliationError(result)
