@@ -108,6 +108,26 @@ def stage_incremental_user_preferences(spark: SparkSession, data_dir: str) -> Da
     return published
 
 
+def stage_incremental_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert preference rows changed since 2026-10-31 keyed on (id, type id) and publish them.
+
+    A target row goes only when both key columns equal a batch row's; a NULL in either column
+    never matches, so such rows stay. Reconciliation is the same whole-source check as the
+    single-key load.
+    """
+    attach_staged_target(spark, data_dir)
+    load = preferences_load(
+        spark,
+        data_dir,
+        incremental=True,
+        key_fields=["user_preference_id", "user_preference_type_id"],
+        date_fields=PREFERENCES_DATE_FIELDS,
+        from_date=PREFERENCES_FROM_DATE,
+    )
+    published, _ = stage_table(spark, load, NIGHTLY)
+    return published
+
+
 def stage_full_reconcile_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """A filtered snapshot load that fails reconciliation; the old target is returned unchanged."""
     attach_staged_target(spark, data_dir)
@@ -263,6 +283,18 @@ union all
 select * from batch
 """
 
+COMPOSITE_KEY_INCREMENTAL_SQL = f"""
+with batch as (
+  select *, {NIGHTLY_AUDIT_SQL}
+  from ({conformed_preferences_sql()})
+  where created_on > timestamp '2026-10-31 00:00:00' or modified_on > timestamp '2026-10-31 00:00:00')
+select * from staged_user_preferences t
+where not exists (select 1 from batch b where b.user_preference_id = t.user_preference_id
+                  and b.user_preference_type_id = t.user_preference_type_id)
+union all
+select * from batch
+"""
+
 UPSERTED_USER_ONE_SQL = f"""
 with batch as (
   select *, {NIGHTLY_AUDIT_SQL}

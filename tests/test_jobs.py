@@ -47,6 +47,7 @@ WITH_SQL = [
     (staging.replace_target_table, staging.REPLACED_WITH_INACTIVE_SQL),
     (staging.stage_full_user_preferences, staging.STAGED_PREFERENCES_SQL),
     (staging.stage_incremental_user_preferences, staging.INCREMENTAL_PREFERENCES_SQL),
+    (staging.stage_incremental_composite_key, staging.COMPOSITE_KEY_INCREMENTAL_SQL),
     (staging.stage_many_reference_tables, staging.REFERENCE_TABLE_REPORT_SQL),
     (staging.stage_full_app_users_selected, staging.SELECTED_USERS_SQL),
     (staging.stage_full_reconcile_failure, staging.UNCHANGED_TARGET_SQL),
