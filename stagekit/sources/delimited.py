@@ -132,9 +132,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str], *, gzip: bool | None =
 
     Lines end at ``\\n`` only; one trailing ``\\r`` is dropped. Line numbers come from the order in
     which each split of a file is read: every split is read by one task in file order, so a row's
-    position within its split plus the lines of the file's earlier splits gives its number. The
-    per-split counts are a small table with one row per split, broadcast back to the lines; the
-    lines themselves are never shuffled.
+    position within its split plus the lines of the file's earlier splits gives its number (see
+    ``number_lines``).
     """
     copies = Counter(paths)
     unique = list(copies)
@@ -160,8 +159,12 @@ def number_lines(raw: DataFrame, *, gzip: bool | None = None) -> DataFrame:
     """Number the lines of ``raw`` (value, file_path, file_block_start) within their files.
 
     Every split of a file is read by one task in file order, so a row's position within its split
-    plus the lines of the file's earlier splits gives its number. The per-split counts form a small
-    table with one row per split, broadcast back to the lines; the lines are never shuffled.
+    plus the lines of the file's earlier splits gives its number. The per-split counts form a table
+    with one row per split, which grows with the number of files and splits. Adaptive execution
+    measures it and broadcasts it back to the lines when it is under the broadcast threshold, so
+    the lines are not shuffled; beyond that both sides are shuffled on (file, split), one split's
+    lines to one partition. Row ids are assigned in the scan, before any exchange, so a retried
+    task reproduces them.
     """
     file_path = F.col("file_path")
     if gzip:
@@ -183,7 +186,7 @@ def number_lines(raw: DataFrame, *, gzip: bool | None = None) -> DataFrame:
     splits = splits.select("source_file", "_block", "_first", F.coalesce(earlier, F.lit(0)).alias("_base"))
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(value)
-    return rows.join(F.broadcast(splits), ["source_file", "_block"]).select(
+    return rows.join(splits, ["source_file", "_block"]).select(
         "source_file",
         (F.col("_base") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
         line.alias("line"),
