@@ -1,14 +1,16 @@
 """Upsert a stream of changed source rows into a staging target, one micro-batch at a time.
 
 Each micro-batch is filtered to rows changed after the bound, conformed, audited and upserted by
-key into the target's current version; the result is written as the version named after the
-micro-batch id and the table is switched to it. A micro-batch replayed after a restart finds its
-version already published and does nothing, so no batch row lands twice.
+key into the target's current version; the result is written to a fresh attempt folder below the
+micro-batch's folder and the table is switched to it. A micro-batch replayed after a restart finds
+one of its attempts already published and does nothing, so no batch row lands twice; an attempt
+stopped before publishing is never read, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +38,16 @@ def _apply_batch(
     date_fields: Sequence[str] | None,
 ) -> None:
     spark = batch.sparkSession
-    location = f"{versions}/batch={batch_id}"
+    batch_folder = f"{versions.rstrip('/')}/batch={batch_id}"
     current_location = table_location(spark, target) or ""
-    if current_location.rstrip("/").endswith(location.rstrip("/").split(":", 1)[-1]):
+    if f"{batch_folder.split(':', 1)[-1].lstrip('/')}/attempt=" in current_location:
         return
+    location = f"{batch_folder}/attempt={uuid.uuid4().hex}"
     changed = filter_changed_rows(batch, from_date, date_fields)
     rows = add_audit_columns(conform(changed, columns), context)
     current = read_current(spark, target)
     new_target = upsert_by_key(current, rows, keys)
-    new_target.write.mode("overwrite").parquet(location)
+    new_target.write.parquet(location)
     publish(spark, target, WrittenVersion(location, -1), current.schema)
 
 
