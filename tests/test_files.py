@@ -121,6 +121,31 @@ def test_line_numbers_across_splits_of_a_plain_file(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_line_numbers_without_broadcast(spark, scratch):
+    # Large inputs have a split table over the broadcast threshold; the shuffle join numbers alike.
+    path = f"{scratch}/plain.txt"
+    with open(path, "w") as f:
+        for i in range(1, 20001):
+            f.write(f"line {i}\n")
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "16384",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        lines = read_lines(spark, [path])
+        rows = lines.collect()
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert len(rows) == 20000
+        assert all(r.line == f"line {r.line_no}" for r in rows)
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+
+
 def test_gzip_requires_the_suffix(spark, scratch):
     path = f"{scratch}/in/a.tsv"
     os.makedirs(os.path.dirname(path))
