@@ -63,9 +63,22 @@ def anti_join_keys(left: DataFrame, right_keys: DataFrame, keys: Sequence[str])
 
     Rows with a NULL in any key column can never match, so they bypass the join instead of all
     hashing into one shuffle partition. The right side is reduced to its distinct non-NULL keys,
-    which adaptive execution broadcasts when their measured size allows.
+    combined map-side, which adaptive execution broadcasts when their measured size allows.
+
+    The distinct keys are grouped together with their own hash, so the join shuffles them once
+    more on the key alone. Both join inputs are then plain shuffles on the key, the shape in which
+    adaptive execution splits a left partition holding a hot key (say a third of all rows) into
+    several tasks; deduplicating on the key alone would leave an aggregate under the join and the
+    hot partition in one task. The extra shuffle carries only distinct key columns.
     """
     keys = list(keys)
-    distinct_keys = right_keys.select(*[F.col(f"`{k}`") for k in keys]).filter(~_any_null(keys)).distinct()
+    key_cols = [F.col(f"`{k}`") for k in keys]
+    distinct_keys = (
+        right_keys.select(*key_cols)
+        .filter(~_any_null(keys))
+        .select(*key_cols, F.xxhash64(*key_cols).alias("_key_hash"))
+        .distinct()
+        .drop("_key_hash")
+    )
     matched_side = left.filter(~_any_null(keys)).join(distinct_keys, on=keys, how="left_anti")
     return left.filter(_any_null(keys)).unionByName(matched_side.select(*left.columns))

@@ -61,3 +61,28 @@ def test_no_query_plan_evaluates_python(spark, sf001):
                 staging.upsert_by_key, columns.truncate_to_mapped_limits):
         text = plan(job(spark, sf001))
         assert not any(n in text for n in PYTHON_NODES), job.__name__
+
+
+def test_upsert_splits_a_hot_key(spark):
+    # Made-up rows: key 0 holds a third of the target and every batch key is in the target.
+    target = spark.range(60000).selectExpr("if(id % 3 = 0, 0, id) as k", "id as v").repartition(8)
+    batch = spark.range(0, 60000, 7).selectExpr("id as k", "-id as v").repartition(8)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        out = upsert_by_key(target, batch, ["k"])
+        got = sorted(tuple(r) for r in out.collect())
+        assert "skew=true" in plan(out)
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    batch_keys = {r.k for r in batch.collect()}
+    expected = sorted([tuple(r) for r in target.collect() if r.k not in batch_keys] + [tuple(r) for r in batch.collect()])
+    assert got == expected
