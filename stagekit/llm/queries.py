@@ -6,11 +6,12 @@ url) and ``embeddings`` (vec_id, embedding).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagekit.llm.common import held_out
 from stagekit.llm.languages import identify_language, learn_languages
+from stagekit.llm.secrets import KINDS, find_secrets, labelled_strings, spans_text, train_ratios
 from stagekit.session import read_table
 
 
@@ -23,3 +24,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted",
         "found.bits_per_char",
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of each document: counts of the fixed patterns, their digest, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    ratios = train_ratios(labelled_strings(docs, "doc_id", "text"))
+    found = find_secrets(docs, ratios).select("doc_id", "secrets")
+    base = F.filter("secrets", lambda s: s["rank"] < KINDS.index("random"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["rank"] == KINDS.index(kind))).cast("long")
+
+    return found.select(
+        "doc_id", *[count(k).alias(f"n_{k}") for k in KINDS],
+        F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"),
+    )
