@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stagekit.llm.common import held_out
 from stagekit.llm.languages import identify_language, learn_languages
+from stagekit.llm.mixing import mix_sources
 from stagekit.llm.secrets import KINDS, find_secrets, labelled_strings, spans_text, train_ratios
 from stagekit.session import read_table
 
@@ -40,3 +41,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(k).alias(f"n_{k}") for k in KINDS],
         F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"),
     )
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of the sources by weight takes from each document, repeats counted."""
+    mix = mix_sources(read_table(spark, data_dir, "documents"))
+    return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "copies")
