@@ -6,15 +6,35 @@ url) and ``embeddings`` (vec_id, embedding).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagekit.llm.common import held_out
 from stagekit.llm.languages import identify_language, learn_languages
 from stagekit.llm.mixing import mix_sources
+from stagekit.llm.pieces import encode_pieces
 from stagekit.llm.secrets import KINDS, find_secrets, labelled_strings, spans_text, train_ratios
+from stagekit.llm.tokens import count_tokens
+from stagekit.llm.urls import host_rule, host_token_rule, judge_urls
 from stagekit.session import read_table
 
+#: Tokens that a training example may have.
+TOKEN_LIMIT = 1024
+URL_RULES = [
+    host_rule("net/", "block"),
+    host_rule("example.net/en/", "allow"),
+    host_rule("example.com/de/", "block"),
+    host_rule("org/fr/", "allow"),
+    *[host_token_rule(t, "block") for t in ("spam", "casino", "porn", "malware", "phishing")],
+]
+
+
+def _tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language with models that never saw a held-out document."""
@@ -47,3 +67,32 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of the sources by weight takes from each document, repeats counted."""
     mix = mix_sources(read_table(spark, data_dir, "documents"))
     return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "copies")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a training example."""
+    docs = read_table(spark, data_dir, "documents")
+    counted = docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        count_tokens(F.col("text"), _tokenizer_file("byte_bpe_50k.json")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL may be used, and the rule that says so."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, "url", URL_RULES).select("page_id", "judged.*")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document into pieces and back; digests of the ids and of the decoded text."""
+    docs = read_table(spark, data_dir, "documents")
+    coded = docs.select("doc_id", encode_pieces(F.col("text"), _tokenizer_file("piece_bpe_32k.model")).alias("x"))
+    return coded.select(
+        "doc_id",
+        F.size("x.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("x.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("x.decoded", 256).alias("decoded_sha256"),
+    )
