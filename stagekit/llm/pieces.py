@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -21,11 +22,28 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
 #: Words and pairs of pieces remembered in each Python process.
-MOST_WORDS, MOST_PAIRS = 300_000, 1_000_000
+MOST_WORDS, MOST_PAIRS = 350_000, 1_000_000
 
 codecs.register_error("mark-each-byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
+def _word_pattern(pieces: list[str]) -> re.Pattern:
+    """A pattern for parts of a text that are encoded apart, since no piece reaches across them.
+
+    A part begins at space marks, and after a letter at punctuation that no piece has
+    there. Line breaks and tabs that no piece has are parts of their own.
+    """
+    chars = set("".join(pieces))
+    alone = re.escape("".join(c for c in "\n\r\t" if c not in chars))
+    inside = {b for p in pieces for a, b in zip(p, p[1:], strict=False) if a.isalnum() and not a.isdecimal()}
+    apart = re.escape("".join(c for c in ".,;:!?" if c not in inside))
+    mark = f"(?:[^\\w{SPACE}{alone}]|[\\d_])"
+    joined = f"(?:[^\\w{SPACE}{alone}{apart}]|[\\d_])"
+    word = f"[^\\W\\d_]+(?:{joined}[^{SPACE}{alone}]*)?"
+    own = f"[{alone}]|" if alone else ""
+    return re.compile(f"{own}{SPACE}+{mark}*(?:{word})?|{mark}+(?:{word})?|{word}")
+
+
 class PieceCodec:
     """Encoder and decoder for a BPE model without text normalisation."""
 
@@ -49,13 +67,12 @@ class PieceCodec:
         for piece, k in self.ids.items():
             self.ends.add_word(piece, (len(piece), k))
         self.ends.make_automaton()
-        # No piece has a space mark after another character, so words between marks are apart; line
-        # breaks without a piece are apart too.
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError(f"{path}: pieces that span words are not supported")
-        alone = "".join(c for c in "\n\r\t" if c not in self.ids and not any(c in p for p in self.ids))
-        self.words = re.compile(f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.words = _word_pattern(list(self.ids))
+        # The text of a piece by id; None for what decoding must treat on its own.
+        self.surface = [p.replace(SPACE, " ") if self.ids.get(p) == k else None for k, p in enumerate(self.pieces)]
+        self.pairs: dict[int, bool] = {}
         self.known: dict[str, tuple[bytes, str]] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -74,40 +91,46 @@ class PieceCodec:
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether the two pieces (or ``right`` alone, if ``left`` is -1) stay apart when encoded."""
-        found = self.pairs.get((left, right))
-        if found is None:
-            parts = [self.pieces[k] for k in (left, right) if k >= 0]
-            if len(self.pairs) >= MOST_PAIRS:
-                self.pairs.clear()
-            found = self.pairs[left, right] = self.merge("".join(parts)) == parts
+        parts = [self.pieces[k] for k in (left, right) if k >= 0]
+        if len(self.pairs) >= MOST_PAIRS:
+            self.pairs.clear()
+        found = self.pairs[left * len(self.pieces) + right] = self.merge("".join(parts)) == parts
         return found
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a text in which space marks stand for spaces."""
-        last = [-1] * (len(word) + 1)
+        last, sizes = [-1] * (len(word) + 1), [0] * (len(word) + 1)
+        known, width = self.pairs, len(self.pieces)
         for end, (size, piece) in self.ends.iter(word):
-            if last[end + 1] < 0 and self.may_follow(last[end + 1 - size], piece):
-                last[end + 1] = piece
+            end += 1
+            if not sizes[end]:
+                left = last[end - size]
+                fits = known.get(left * width + piece)
+                if fits or fits is None and self.may_follow(left, piece):
+                    last[end], sizes[end] = piece, size
         ids, at = [], len(word)
         while at:
-            if last[at] < 0:  # a character that no piece has
+            if sizes[at]:
+                ids.append(last[at])
+                at -= sizes[at]
+            else:  # a character that no piece has
                 char = word[at - 1].encode("utf-8", "replace")
                 ids += [self.bytes[b] for b in reversed(char)] if self.bytes else [self.unknown]
                 at -= 1
-            else:
-                ids.append(last[at])
-                at -= len(self.pieces[last[at]])
         return ids[::-1]
 
     def _joined(self, ids: list[int]) -> str:
+        texts = [self.surface[k] for k in ids]
+        if None not in texts:
+            return "".join(texts)
         parts: list[bytes] = []
-        for k in ids:
-            if k in self.byte_of:
+        for k, text in zip(ids, texts, strict=True):
+            if text is not None:
+                parts.append(text.encode())
+            elif k in self.byte_of:
                 parts.append(bytes([self.byte_of[k]]))
             elif k == self.unknown:
                 parts.append(" ⁇ ".encode())
-            elif self.pieces[k] in self.ids:
-                parts.append(self.pieces[k].replace(SPACE, " ").encode())
         return b"".join(parts).decode("utf-8", "mark-each-byte")
 
     def decode(self, ids: list[int]) -> str:
@@ -123,14 +146,14 @@ class PieceCodec:
             found = self.known.get(word)
             if found is None:
                 own = self.encode_word(word)
-                found = np.array(own, np.int32).tobytes(), self._joined(own)
+                found = array("i", own).tobytes(), self._joined(own)
                 if len(word) <= 64:
                     if len(self.known) >= MOST_WORDS:
                         self.known.clear()
                     self.known[word] = found
             ids.append(found[0])
             parts.append(found[1])
-        ids.append(np.array([self.eos], np.int32).tobytes())
+        ids.append(array("i", [self.eos]).tobytes())
         decoded = "".join(parts)
         if self.dummy_prefix and decoded.startswith(" "):
             decoded = decoded[1:]
