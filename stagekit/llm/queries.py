@@ -16,6 +16,7 @@ from stagekit.llm.languages import identify_language, learn_languages
 from stagekit.llm.mixing import mix_sources
 from stagekit.llm.pieces import encode_pieces
 from stagekit.llm.secrets import KINDS, find_secrets, labelled_strings, spans_text, train_ratios
+from stagekit.llm.simhash import near_duplicate_groups, simhash
 from stagekit.llm.tokens import count_tokens
 from stagekit.llm.urls import host_rule, host_token_rule, judge_urls
 from stagekit.session import read_table
@@ -96,3 +97,14 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("x.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("x.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document."""
+    docs = read_table(spark, data_dir, "documents")
+    prints = docs.select(F.col("doc_id").alias("id"), simhash(F.col("text")).alias("print")).checkpoint()
+    return near_duplicate_groups(prints).select(
+        F.col("id").alias("doc_id"),
+        F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
+        F.col("group").alias("component_id"),
+    )
