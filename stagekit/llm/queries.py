@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagekit.llm.common import held_out
+from stagekit.llm.imatch import build_lexicon, compare_edits
 from stagekit.llm.languages import identify_language, learn_languages
 from stagekit.llm.mixing import mix_sources
+from stagekit.llm.onebit import nearest_by_product
 from stagekit.llm.pieces import encode_pieces
 from stagekit.llm.secrets import KINDS, find_secrets, labelled_strings, spans_text, train_ratios
+from stagekit.llm.sharding import shard_documents
 from stagekit.llm.simhash import near_duplicate_groups, simhash
 from stagekit.llm.tokens import count_tokens
 from stagekit.llm.urls import host_rule, host_token_rule, judge_urls
@@ -108,3 +111,28 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
         F.col("group").alias("component_id"),
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike they are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = compare_edits(docs, build_lexicon(docs, "text"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth one."""
+    found = nearest_by_product(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place all documents in 40 shards of even sizes, equal texts together."""
+    placed = shard_documents(read_table(spark, data_dir, "documents"))
+    return placed.select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"),
+    )
