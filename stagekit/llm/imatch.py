@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from stagekit.llm.common import use_small_batches
+
 #: Subsets of each density; each density is a quarter of the one before.
 SUBSETS, DENSITIES = 16, 5
 WIDTH = 4  # hexadecimal digits for each subset
@@ -47,6 +49,7 @@ def build_lexicon(docs: DataFrame, text_col: str, least: float = 0.002, most: fl
                     seen.clear()
         yield pd.DataFrame({"term": seen.keys(), "n": seen.values()}, dtype="int64")
 
+    use_small_batches()
     total = docs.count()
     counted = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "term long, n long")
     within = counted.groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n").between(least * total, most * total))
@@ -125,6 +128,7 @@ def compare_edits(docs: DataFrame, lexicon: np.ndarray, id_col: str = "doc_id",
     document (by falling id, the first after the last), or by all of it. A null text is empty.
     Returns (id, n_chars, edited, fingerprint, edited_fingerprint, near_edited, near_next).
     """
+    use_small_batches()
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stagekit.llm.common import unit_hash
+from stagekit.llm.common import unit_hash, use_small_batches
 
 ORDER = 4
 UNKNOWN = "und"
 #: Letters that a model reserves probability for, seen in training or not.
 ALPHABET = 4096
 #: Characters scored at once; longer texts are scored in pieces.
-PIECE = 500_000
+PIECE = 100_000
 #: Texts are pulled towards the typical entropy by this many characters' weight before rejection.
 PRIOR_CHARS = 60
 START, SPACE = 1, 32
@@ -221,6 +221,7 @@ def learn_languages(
     calibrate the confidence and the highest accepted entropy, which is the highest among the
     held-back texts plus ``margin_bits`` a character. Rows without a text or label are ignored.
     """
+    use_small_batches()
     rows = labelled.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).where("text is not null and lang is not null")

@@ -20,9 +20,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from stagekit.llm.common import use_small_batches
+
 SPACE = "▁"
 #: Words and pairs of pieces remembered in each Python process.
-MOST_WORDS, MOST_PAIRS = 350_000, 1_000_000
+MOST_WORDS, MOST_PAIRS = 200_000, 400_000
 
 codecs.register_error("mark-each-byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -172,6 +174,8 @@ def encode_pieces(text: Column, model_path: str) -> Column:
     ``model_path`` must be readable on every executor. A null text is encoded as an empty one.
     """
 
+    use_small_batches()
+
     @F.pandas_udf("ids array<int>, decoded string")
     def encode(texts: pd.Series) -> pd.DataFrame:
         codec = load_codec(model_path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from xxhash import xxh64_digest
 
-from stagekit.llm.common import fresh_name
+from stagekit.llm.common import fresh_name, use_small_batches
 from stagekit.llm.components import connected_components
 
 SEED = 42
@@ -29,6 +29,8 @@ BLOCK = 4_000_000
 PART = 1024
 #: Tables of so many large buckets at most are broadcast.
 MOST_BROADCAST = 10_000
+#: Rows of small buckets that are compared at once.
+ROWS = 8192
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -68,6 +70,8 @@ def fingerprint(text: str | None, shingle: int) -> int:
 def simhash(text: Column, shingle: int = 3) -> Column:
     """The fingerprint of each text as a long."""
 
+    use_small_batches()
+
     @F.pandas_udf("long")
     def compute(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
@@ -160,16 +164,16 @@ def _link_buckets(batches: Iterator[pd.DataFrame], most_bits: int) -> Iterator[p
         moved = parent != np.arange(len(rows))
         return pd.DataFrame({"a": id_[moved], "b": id_[parent[moved]]})
 
-    rest = None
+    held: list[pd.DataFrame] = []
     for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        if rows.empty:
-            continue
-        last = rows["bucket"] == rows["bucket"].iloc[-1]
-        rest = rows[last]
-        yield links(rows[~last])
-    if rest is not None:
-        yield links(rest)
+        held.append(batch)
+        if sum(map(len, held)) >= ROWS:
+            rows = pd.concat(held, ignore_index=True)
+            last = rows["bucket"] == rows["bucket"].iloc[-1]
+            held = [rows[last]]
+            yield links(rows[~last])
+    if held:
+        yield links(pd.concat(held, ignore_index=True))
 
 
 def near_duplicate_groups(prints: DataFrame, most_bits: int = 3) -> DataFrame:

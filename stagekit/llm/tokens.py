@@ -15,6 +15,8 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stagekit.llm.common import use_small_batches
+
 CHUNK = 32_768
 OVERLAP = 128
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -116,6 +118,8 @@ def count_tokens(text: Column, tokenizer_path: str) -> Column:
     ``tokenizer_path`` must be readable on every executor. A null text has no tokens.
     """
 
+    use_small_batches()
+
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         counter = load_counter(tokenizer_path)
