@@ -27,7 +27,9 @@ class RunContext:
 
     @classmethod
     def at(cls, start: dt.datetime, source_system_cd: str | None = None) -> RunContext:
-        """A context for a run that started at ``start`` (naive UTC)."""
+        """A context for a run that started at ``start`` (UTC where it has no zone)."""
+        if start.tzinfo:
+            start = start.astimezone(dt.timezone.utc)
         start = start.replace(microsecond=0, tzinfo=None)
         run_id = int(start.replace(tzinfo=dt.timezone.utc).timestamp())
         return cls(start=start, run_id=run_id, source_system_cd=source_system_cd)

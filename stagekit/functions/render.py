@@ -8,17 +8,18 @@ from pyspark.sql import types as T
 
 from stagekit.functions.text import NULL_SENTINEL, scrub_whitespace
 
-# Timestamps are written as ``YYYY-MM-DD HH:MM:SS``, followed by ``.`` and six digits only when
-# the microseconds are not zero.
-TIMESTAMP_SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
-MICROS_FORMAT = "SSSSSS"
+
+
+def utc_clock(c: Column) -> Column:
+    """The zoneless UTC time of a zoned timestamp, whatever the session's time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def render_timestamp(c: Column) -> Column:
-    """A timestamp as ``YYYY-MM-DD HH:MM:SS[.ffffff]``."""
-    micros = F.date_format(c, MICROS_FORMAT)
-    base = F.date_format(c, TIMESTAMP_SECONDS_FORMAT)
-    return F.when(micros == F.lit("000000"), base).otherwise(F.concat(base, F.lit("."), micros))
+    """A zoneless timestamp as ``YYYY-MM-DD HH:MM:SS``, then ``.`` and six digits unless they are 0."""
+    text = c.cast("string")
+    micros = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+    return F.when(F.instr(text, ".") > 0, F.concat(F.substring_index(text, ".", 1), F.lit("."), micros)).otherwise(text)
 
 
 def render_value(c: Column, data_type: T.DataType) -> Column:
@@ -31,7 +32,9 @@ def render_value(c: Column, data_type: T.DataType) -> Column:
         return c.cast("smallint").cast("string")
     if isinstance(data_type, T.BinaryType):
         return F.hex(c)
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(data_type, T.TimestampType):
+        return render_timestamp(utc_clock(c))
+    if isinstance(data_type, T.TimestampNTZType):
         return render_timestamp(c)
     if isinstance(data_type, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")

@@ -11,7 +11,9 @@ from pyspark.sql import types as T
 
 
 def floor_to_minute(when: dt.datetime) -> dt.datetime:
-    """The change bound: ``from_date`` with seconds and microseconds dropped."""
+    """The change bound in UTC: ``from_date`` with seconds and microseconds dropped."""
+    if when.tzinfo:
+        when = when.astimezone(dt.timezone.utc)
     return when.replace(second=0, microsecond=0, tzinfo=None)
 
 
@@ -19,8 +21,9 @@ def timestamp_literal(value: dt.datetime, data_type: T.DataType) -> Column:
     """A literal of the column's own timestamp type, so the column stays bare and the filter
     reaches the Parquet or JDBC scan."""
     text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    target = "timestamp" if isinstance(data_type, T.TimestampType) else "timestamp_ntz"
-    return F.lit(text).cast(target)
+    if isinstance(data_type, T.TimestampType):
+        return F.lit(f"{text}+00:00").cast("timestamp")
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def changed_since(df: DataFrame, from_date: dt.datetime, date_fields: Sequence[str]) -> Column:

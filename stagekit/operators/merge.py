@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -54,6 +54,25 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return kept.unionByName(batch)
 
 
+def write_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], location: str, kept: Column | None = None) -> None:
+    """Write what ``upsert_by_key`` gives to the new folder ``location``, reading ``batch`` once.
+
+    The batch is written first and its keys are read back from those files, so a source that changes
+    meanwhile can't leave old rows beside new ones. Target rows for which ``kept`` holds always stay.
+    """
+    if not keys:
+        raise MissingKeys("an upsert needs at least one key column")
+    tkeys = _resolve(target, keys, "target")
+    _resolve(batch, keys, "batch")
+    align_to(batch, target).write.parquet(location)
+    written = target.sparkSession.read.schema(target.schema).parquet(location)
+    open_ = target if kept is None else target.filter(~kept)
+    rest = anti_join_keys(open_, written.select(*[F.col(f"`{k}`") for k in tkeys]), tkeys)
+    if kept is not None:
+        rest = rest.unionByName(target.filter(kept))
+    rest.write.mode("append").parquet(location)
+
+
 def _any_null(keys: Sequence[str]):
     return reduce(lambda a, b: a | b, [F.col(f"`{k}`").isNull() for k in keys])
 

@@ -69,6 +69,9 @@ def distinct_profile(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
         n = f.name
         c = F.col(f"`{n}`")
         hashed = c if isinstance(f.dataType, _SKETCHED_AS_IS) else c.cast("string")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            # The sketch leaves empty values out, so every value gets a mark at its end.
+            hashed = F.concat(F.hex(c) if isinstance(f.dataType, T.BinaryType) else c, F.lit("."))
         aggs += [
             F.count(F.lit(1)).alias(f"{n}__rows"),
             F.count_if(c.isNull()).alias(f"{n}__nulls"),

@@ -83,12 +83,14 @@ def source_descriptors(
     Spark driver holds to build the projection.
     """
     rows = source_schema(catalog, table_name, default_schema).collect()
-    seen: set[str] = set()
+    seen: dict[str, str] = {}
     out = []
     for r in rows:
-        if r.column_name.lower() in seen:
+        before = seen.setdefault(r.column_name.lower(), r.column_name)
+        if before != r.column_name:
+            raise ValueError(f"columns {before!r} and {r.column_name!r} of {table_name} differ only in letter case")
+        if len(seen) == len(out):  # an exact repeat of a catalog row
             continue
-        seen.add(r.column_name.lower())
         out.append(
             ColumnDescriptor(
                 r.column_name,

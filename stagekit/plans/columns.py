@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagekit.functions.render import render_value
+from stagekit.functions.render import render_value, utc_clock
 from stagekit.functions.text import scrub_whitespace, truncate_chars, truncate_utf8
 from stagekit.plans.catalog import ColumnDescriptor
 from stagekit.plans.types import StagingType, byte_limit_expr, staging_type_expr
@@ -90,7 +90,8 @@ def conform_column(
 
     Text staging renders the source value as text (binary as hex, lists as JSON), replaces each
     newline, tab, carriage return and vertical tab with a space, then cuts it to the limit. Other
-    staging types are casts; booleans become 1 or 0 where the staging type is a small integer.
+    staging types are casts; zoned timestamps become UTC times, text that should be a date and time but
+    is none fails the load, and booleans become 1 or 0 where the staging type is a small integer.
     """
     if staging.type_name == "string":
         text = render_value(c, source_type)
@@ -104,7 +105,11 @@ def conform_column(
             )
         return text
     if staging.type_name == "timestamp_ntz" and isinstance(source_type, T.StringType):
-        return c.try_cast("timestamp_ntz")
+        parsed = c.try_cast("timestamp_ntz")
+        wrong = F.raise_error(F.concat(F.lit("not a date and time: "), c))
+        return F.when(c.isNotNull() & parsed.isNull(), wrong.cast("timestamp_ntz")).otherwise(parsed)
+    if staging.type_name == "timestamp_ntz" and isinstance(source_type, T.TimestampType):
+        return utc_clock(c)
     return c.cast(staging.type_name)
 
 

@@ -10,18 +10,17 @@ convert, with the reason and the first failing position.
 from __future__ import annotations
 
 import re
-import uuid
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagekit.functions.render import render_text
 from stagekit.functions.text import NULL_SENTINEL, remove_quotes, truncate_utf8
-from stagekit.session import delete_own_dir, new_run_dir, path_exists
+from stagekit.session import new_run_dir, path_exists
 from stagekit.sources.tables import WrittenVersion, publish
 
 TAB = "\t"
@@ -30,20 +29,15 @@ CSV_DEFAULT_DELIMITER = "|"
 LINE_SEPARATOR = "\n"
 
 # Field forms accepted when text is converted to a typed column.
-INTEGER_FORM = r"^[+-]?[0-9]+$"
-DECIMAL_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-FLOAT_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_FORM = r"^[+-]?[0-9]+\z"
+DECIMAL_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+FLOAT_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 BOOLEAN_TEXTS = ("1", "0", "true", "false")
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_VALUE = "bad_value"
-STATUS_COLUMN = "load_status"
-
-
-class DelimiterConflict(ValueError):
-    """A value's text contains the delimiter, so its line would shift columns."""
 
 
 class ErrorBudgetExceeded(RuntimeError):
@@ -54,10 +48,6 @@ class ErrorBudgetExceeded(RuntimeError):
         super().__init__(f"{rejected} rejected lines exceed the error budget of {budget}")
 
 
-class MissingGzipSuffix(ValueError):
-    """A file read as gzip does not end in .gz, so it would be read as plain text."""
-
-
 @dataclass(frozen=True)
 class DelimitedFormat:
     """How values are laid out in a file."""
@@ -127,70 +117,79 @@ def export_delimited(df: DataFrame, path: str, fmt: DelimitedFormat = DelimitedF
 # ---------------------------------------------------------------- reading lines
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], *, gzip: bool | None = None) -> DataFrame:
-    """Lines of text files with their file and 1-based line number.
-
-    Lines end at ``\\n`` only; one trailing ``\\r`` is dropped. Line numbers come from the order in
-    which each split of a file is read: every split is read by one task in file order, so a row's
-    position within its split plus the lines of the file's earlier splits gives its number (see
-    ``number_lines``).
-    """
-    copies = Counter(paths)
-    unique = list(copies)
-    raw = spark.read.option("lineSep", LINE_SEPARATOR).text(unique).select(
+def _raw_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.option("lineSep", LINE_SEPARATOR).text(list(dict.fromkeys(paths))).select(
         "value",
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("file_block_start"),
     )
-    out = number_lines(raw, gzip=gzip)
-    repeated = {p: n for p, n in copies.items() if n > 1}
-    if repeated:
-        # A path listed k times is read once and its lines repeated k times.
-        n = F.lit(1)
-        for p, k in repeated.items():
-            q = qualified_path(spark, p)
-            hit = F.col("source_file").endswith(q) | F.col("source_file").contains(q + "/")
-            n = F.when(hit, F.lit(k)).otherwise(n)
-        out = out.withColumn("_copy", F.explode(F.sequence(F.lit(1), n))).drop("_copy")
-    return out
 
 
-def number_lines(raw: DataFrame, *, gzip: bool | None = None) -> DataFrame:
-    """Number the lines of ``raw`` (value, file_path, file_block_start) within their files.
-
-    Every split of a file is read by one task in file order, so a row's position within its split
-    plus the lines of the file's earlier splits gives its number. The per-split counts form a table
-    with one row per split, which grows with the number of files and splits. Adaptive execution
-    measures it and broadcasts it back to the lines when it is under the broadcast threshold, so
-    the lines are not shuffled; beyond that both sides are shuffled on (file, split), one split's
-    lines to one partition. Row ids are assigned in the scan, before any exchange, so a retried
-    task reproduces them.
+def _repeat_listed(spark: SparkSession, lines: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Lines of a path that is listed k times, k times each; files are read once."""
+    n = F.lit(1)
+    own = F.regexp_replace("source_file", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    repeated = {p: k for p, k in Counter(paths).items() if k > 1}
+    for p, k in repeated.items():
+        q = qualified_path(spark, p)
+        n = F.when((own == q) | own.startswith(q + "/"), F.lit(k)).otherwise(n)
+    if not repeated:
+        return lines
+    return lines.withColumn("_copy", F.explode(F.sequence(F.lit(1), n))).drop("_copy")
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str], *, gzip: bool | None = None) -> DataFrame:
+    """Lines of text files with their file and 1-based line number.
+
+    Lines end at ``\\n`` only; one trailing ``\\r`` is dropped. A path listed k times gives its lines
+    k times. ``number_lines`` tells how lines are numbered.
+    """
+    return _repeat_listed(spark, number_lines(_raw_lines(spark, paths), gzip=gzip), paths)
+
+
+def _placed_lines(raw: DataFrame, gzip: bool | None) -> DataFrame:
+    """Lines with their file, split and a row id that rises within the split.
+
+    Row ids are assigned in the scan, before any exchange, so a retried task reproduces them.
     """
     file_path = F.col("file_path")
     if gzip:
         file_path = F.when(file_path.endswith(".gz"), file_path).otherwise(
             F.raise_error(F.concat(F.lit("gzip file without .gz suffix: "), file_path))
         )
-    rows = raw.select(
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(value)
+    return raw.select(
         file_path.alias("source_file"),
         F.col("file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
-        F.col("value"),
+        line.alias("line"),
     )
-    splits = rows.groupBy("source_file", "_block").agg(
+
+
+def _with_numbers(some: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Replace split and row id of ``some`` of the placed lines by the line number in the file.
+
+    A row's position within its split plus the lines of the file's earlier splits gives its number.
+    The per-split counts have one row per split; adaptive execution broadcasts them while they are
+    under the broadcast threshold and shuffles both sides on (file, split) beyond that.
+    """
+    splits = all_lines.groupBy("source_file", "_block").agg(
         F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     earlier = F.sum("_n").over(
         Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     splits = splits.select("source_file", "_block", "_first", F.coalesce(earlier, F.lit(0)).alias("_base"))
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(value)
-    return rows.join(splits, ["source_file", "_block"]).select(
-        "source_file",
-        (F.col("_base") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
-        line.alias("line"),
-    )
+    number = (F.col("_base") + F.col("_rid") - F.col("_first") + 1).alias("line_no")
+    rest = [c for c in some.columns if c not in ("source_file", "_block", "_rid")]
+    return some.join(splits, ["source_file", "_block"]).select("source_file", number, *rest)
+
+
+def number_lines(raw: DataFrame, *, gzip: bool | None = None) -> DataFrame:
+    """Number the lines of ``raw`` (value, file_path, file_block_start) within their files."""
+    lines = _placed_lines(raw, gzip)
+    return _with_numbers(lines, lines)
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
@@ -244,7 +243,8 @@ def parse_lines(
     an empty field gives '' in text columns and NULL elsewhere, text is cut to its byte limit, and
     other types must match their textual form and convert. A line is good when it has exactly as
     many fields as columns and every field converts. Adds ``reason`` ('field_count' or
-    'bad_value', NULL when good) and ``field`` (the first failing 1-based position).
+    'bad_value', NULL when good), ``field`` (the first failing 1-based position) and the struct
+    ``values`` of the converted columns, which may have any names.
     """
     limits = limits or {}
     parts = F.split(F.col("line"), re.escape(fmt.delimiter), -1)
@@ -272,7 +272,7 @@ def parse_lines(
         .when(first_bad > 0, F.lit(REASON_BAD_VALUE))
     )
     field = F.when(count_ok & (first_bad > 0), first_bad)
-    return lines.select("*", reason.alias("reason"), field.alias("field"), *values)
+    return lines.select("*", reason.alias("reason"), field.alias("field"), F.struct(*values).alias("values"))
 
 
 # ---------------------------------------------------------------- loading
@@ -302,48 +302,29 @@ def load_delimited(
 ) -> LoadResult:
     """Load files by position into ``schema``, quarantine bad lines, and publish within budget.
 
-    One pass reads, parses and writes every line into a fresh attempt folder, good rows and
-    rejected lines side by side in separate partition folders, while counting both. When the
-    rejects exceed ``max_errors`` the attempt is removed and ``ErrorBudgetExceeded`` raised, so
-    the target is unchanged. Otherwise the target table (when named) is switched to the good rows.
+    A first pass counts good and rejected lines and writes nothing. When the rejects exceed
+    ``max_errors`` it raises ``ErrorBudgetExceeded``. Otherwise good rows are written in one pass
+    without a join; only rejected lines are numbered. The target table (when named) is switched to
+    the good rows.
     """
-    lines = read_lines(spark, paths, gzip=fmt.gzip)
-    parsed = parse_lines(lines, schema, limits, fmt)
+    lines = _placed_lines(_raw_lines(spark, paths), fmt.gzip)
+    parsed = parse_lines(_repeat_listed(spark, lines, paths), schema, limits, fmt)
     good = F.col("reason").isNull()
-    out = parsed.select(
-        F.when(good, F.lit("good")).otherwise(F.lit("rejected")).alias(STATUS_COLUMN),
-        *[F.when(good, F.col(f"`{f.name}`")).alias(f.name) for f in schema.fields],
-        F.when(~good, F.col("source_file")).alias("source_file"),
-        F.when(~good, F.col("line_no")).alias("line_no"),
-        F.when(~good, F.col("line")).alias("line"),
-        "reason",
-        "field",
-    )
-    attempt = new_run_dir(spark, f"loads/{target or 'delimited'}")
-    obs = Observation(f"load_{uuid.uuid4().hex}")
-    out.observe(
-        obs,
-        F.count_if(F.col(STATUS_COLUMN) == "good").alias("good"),
-        F.count_if(F.col(STATUS_COLUMN) == "rejected").alias("rejected"),
-    ).write.partitionBy(STATUS_COLUMN).parquet(attempt)
-    counts = obs.get
+    counts = parsed.agg(F.count_if(good).alias("good"), F.count_if(~good).alias("rejected")).first()
     loaded, rejected = int(counts["good"]), int(counts["rejected"])
-    good_dir, bad_dir = f"{attempt}/{STATUS_COLUMN}=good", f"{attempt}/{STATUS_COLUMN}=rejected"
     if rejected > max_errors:
-        delete_own_dir(spark, attempt)
         raise ErrorBudgetExceeded(rejected, max_errors, loaded)
-    _ensure_dir(spark, good_dir, schema)
+    attempt = new_run_dir(spark, f"loads/{target or 'delimited'}")
+    good_dir, bad_dir = f"{attempt}/good", f"{attempt}/rejected"
+    parsed.filter(good).select("values.*").write.parquet(good_dir)
+    if rejected:
+        bad = _with_numbers(parsed.filter(~good).drop("values"), lines)
+        bad.select(*QUARANTINE_SCHEMA.fieldNames()).write.parquet(bad_dir)
     if target is not None:
         publish(spark, target, WrittenVersion(good_dir, loaded), schema)
     return LoadResult(loaded, rejected, max_errors, good_dir, bad_dir, target is not None)
 
 
-def _ensure_dir(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """An empty result still gets a readable folder."""
-    if not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.parquet(path)
-
-
 def read_loaded(spark: SparkSession, result: LoadResult, schema: T.StructType) -> DataFrame:
     """The good rows of a load."""
     return spark.read.schema(schema).parquet(result.target_location)

@@ -30,7 +30,8 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 def table_location(spark: SparkSession, name: str) -> str | None:
     """The folder (or file) an external table currently reads."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()
-    for r in rows:
+    headings = [k for k, r in enumerate(rows) if r.col_name == "# Detailed Table Information"]
+    for r in rows[headings[-1] :] if headings else []:  # a column may be called Location too
         if r.col_name == "Location":
             return r.data_type
     return None

@@ -10,18 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stagekit.context import RunContext
 from stagekit.operators.audit import add_audit_columns
 from stagekit.operators.changes import filter_changed_rows
-from stagekit.operators.merge import MissingKeys, upsert_by_key
+from stagekit.operators.merge import MissingKeys, write_upsert
 from stagekit.operators.quality import DEFAULT_THRESHOLD, Reconciliation, ReconciliationError, reconcile
 from stagekit.plans.catalog import ColumnDescriptor, descriptors_from_schema
 from stagekit.plans.columns import (
@@ -32,7 +30,7 @@ from stagekit.plans.columns import (
     select_columns,
     target_schema,
 )
-from stagekit.session import delete_own_dir
+from stagekit.session import delete_own_dir, new_run_dir
 from stagekit.sources.tables import (
     WrittenVersion,
     clone_table,
@@ -113,28 +111,20 @@ def prepare_load(spark: SparkSession, load: TableLoad, context: RunContext) -> S
         if clone_table(spark, load.target, schema, incremental=True) is False:
             check_columns(schema, spark.table(load.target).schema, raise_on_mismatch=True)
 
-    filtered = load.from_date is not None and bool(load.date_fields)
-    source_seen = None
-    if filtered or load.incremental:
-        # A separate count keeps the change filter pushed into the batch's scan.
-        src_cnt = load.source.count()
-        source = load.source
-    else:
-        # Without a filter every source row passes through the write, so the write counts them.
-        source_seen = Observation(f"source_{uuid.uuid4().hex}")
-        source = load.source.observe(source_seen, F.count(F.lit(1)).alias("rows"))
-    batch = filter_changed_rows(source, load.from_date, load.date_fields)
+    batch = filter_changed_rows(load.source, load.from_date, load.date_fields)
     batch = add_audit_columns(conform(batch, columns, limit_unit=load.limit_unit), context)
     if load.incremental:
         current = spark.table(load.target)
-        new_target = upsert_by_key(current, batch, list(load.key_fields))
         schema = current.schema
+        location = new_run_dir(spark, f"tables/{load.target}")
+        write_upsert(current, batch, list(load.key_fields), location)
     else:
-        new_target = batch
-    version = write_version(new_target, load.target)
-    if source_seen is not None:
-        src_cnt = int(source_seen.get["rows"])
+        location = write_version(batch, load.target).location
+    # The source and the written files are counted apart, so a row lost on the way shows.
+    src_cnt = load.source.count()
+    version = WrittenVersion(location, spark.read.parquet(location).count())
     result = reconcile(src_cnt, version.rows, load.threshold)
+
     report = StageReport(
         load.src_name or load.target, load.target, result, version, columns=columns
     )

@@ -14,13 +14,14 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stagekit.context import RunContext
 from stagekit.operators.audit import add_audit_columns
 from stagekit.operators.changes import filter_changed_rows
-from stagekit.operators.merge import upsert_by_key
+from stagekit.operators.merge import write_upsert
 from stagekit.plans.columns import TargetColumn, conform
 from stagekit.sources.tables import WrittenVersion, publish, read_current, table_location
 
@@ -44,10 +45,13 @@ def _apply_batch(
         return
     location = f"{batch_folder}/attempt={uuid.uuid4().hex}"
     changed = filter_changed_rows(batch, from_date, date_fields)
+    if changed.isEmpty():
+        return
     rows = add_audit_columns(conform(changed, columns), context)
     current = read_current(spark, target)
-    new_target = upsert_by_key(current, rows, keys)
-    new_target.write.parquet(location)
+    # What earlier micro-batches of this run added stays, as if all had come in one.
+    own = F.col("etl_run_id").eqNullSafe(F.lit(context.run_id))
+    write_upsert(current, rows, keys, location, kept=own)
     publish(spark, target, WrittenVersion(location, -1), current.schema)
 
 
