@@ -63,8 +63,10 @@ def _gather(placed: DataFrame, mean: float, turn: int) -> DataFrame:
         rates[shard] = min(1.0, max(0.0, mean - load["kept"]) / coming) if coming else 1.0
     chosen = wanted.where(unit_hash(F.col("piece"), F.lit(turn)) < _by_shard(rates, F.col("target")))
     moves = chosen.where("bytes > there").select(F.col("piece").alias("moved"), "target")
-    joined = placed.join(moves, F.when(F.col("linked"), F.col("piece")) == F.col("moved"), "left")
-    return joined.withColumn("shard", F.coalesce("target", "shard")).drop("moved", "target")
+    joined = linked.join(moves, linked["piece"] == moves["moved"], "left")
+    moved = joined.withColumn("shard", F.coalesce("target", "shard")).drop("moved", "target")
+    # Documents without links have no key to join on and would all meet in one task.
+    return moved.unionByName(placed.where("not linked"))
 
 
 def _even_out(placed: DataFrame, loads: list[float], free: list[float], turn: int) -> DataFrame:
