@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagekit.jobs.common import NIGHTLY, PREFERENCES_TARGET, descriptors
+from stagekit.jobs.common import NIGHTLY, PREFERENCES_KEY, PREFERENCES_TARGET, descriptors
 from stagekit.jobs.sqltext import NIGHTLY_AUDIT_SQL, conformed_preferences_sql, scrub_sql
 from stagekit.operators.audit import add_audit_columns
 from stagekit.plans.columns import AUDIT_COLUMNS, select_columns, target_schema
-from stagekit.session import new_run_dir, read_table, table_path
+from stagekit.session import new_run_dir, path_exists, read_table
 from stagekit.sources.delimited import (
     DelimitedFormat,
+    DelimiterConflict,
     LoadResult,
     default_location,
     delimiter_conflicts,
@@ -23,8 +25,17 @@ from stagekit.sources.delimited import (
     read_loaded,
     LINE_SEPARATOR,
 )
-from stagekit.sources.manifests import load_manifest, manifest_coverage as coverage, manifest_documents
-from stagekit.sources.tables import register_table
+from stagekit.sources.manifests import (
+    ManifestRows,
+    load_manifests,
+    manifest_coverage as coverage,
+    manifest_documents,
+    read_manifests,
+    upsert_manifests,
+)
+from stagekit.sources.tables import read_current
+
+LOG = logging.getLogger("stagekit.files")
 
 # The warehouse environment and target name that key the default extract location.
 EXPORT_ENVIRONMENT = "prod"
@@ -67,33 +78,64 @@ def load_preference_extracts(
     paths: Sequence[str],
     *,
     fmt: DelimitedFormat = DelimitedFormat(),
-    max_errors: int = 0,
+    max_errors: int | None = 0,
     target: str | None = PREFERENCES_TARGET,
+    keys: Sequence[str] | None = None,
 ) -> tuple[DataFrame, LoadResult]:
-    """Load extract files into the preference target's 16 columns, replacing its rows.
+    """Load extract files into the preference target's 16 columns and return the target's rows.
 
-    The current staging target is attached first, so a load that fails leaves it as it was.
+    The files replace the target's rows, or with ``keys`` only those whose key arrives. A load that
+    fails leaves the target as it was.
     """
     schema, limits = preference_target(spark, data_dir)
-    if target is not None:
-        register_table(spark, target, table_path(data_dir, "staged_user_preferences"))
     result = load_delimited(
-        spark, paths, schema, target=target, limits=limits, fmt=fmt, max_errors=max_errors
+        spark, paths, schema, target=target, keys=keys, limits=limits, fmt=fmt, max_errors=max_errors
     )
     return read_loaded(spark, result, schema), result
 
 
-def load_preference_manifest(
+def load_preference_manifests(
     spark: SparkSession,
     data_dir: str,
-    paths: Sequence[str],
+    entries: DataFrame,
+    folder: str,
     *,
-    max_errors: int = 0,
-) -> tuple[DataFrame, LoadResult]:
-    """Load the files of one manifest into the preference columns; a missing file fails it."""
+    url_of: Callable[[Column], Column],
+    max_errors: int | None = 0,
+) -> ManifestRows:
+    """Rows of all complete manifests in the preference columns; a missing file fails its manifest."""
     schema, limits = preference_target(spark, data_dir)
-    result = load_manifest(spark, paths, schema, limits=limits, max_errors=max_errors)
-    return read_loaded(spark, result, schema), result
+    return load_manifests(spark, entries, folder, schema, url_of=url_of, limits=limits, max_errors=max_errors)
+
+
+def upsert_preference_manifests(
+    spark: SparkSession, data_dir: str, documents: str, folder: str, *, url_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Upsert the files that stored manifest documents list into the target; returns its rows.
+
+    Incomplete manifests change nothing. Rejected lines are set aside and don't stop a load.
+    """
+    loaded = load_preference_manifests(
+        spark, data_dir, read_manifests(spark, documents), folder, url_of=url_of, max_errors=None
+    )
+    upsert_manifests(spark, loaded, PREFERENCES_TARGET, PREFERENCES_KEY)
+    return read_current(spark, PREFERENCES_TARGET)
+
+
+def export_comma_delimited_fails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a comma-delimited export: conflicting values, whether it failed, and the lines written."""
+    conflicts = find_delimiter_conflicts(spark, data_dir).count()
+    root = new_run_dir(spark, "exports")
+    path = default_location(root, EXPORT_ENVIRONMENT, EXPORT_TARGET)
+    rows = add_audit_columns(read_table(spark, data_dir, "user_preferences"), NIGHTLY)
+    failed = False
+    try:
+        export_delimited(rows, path, DelimitedFormat(delimiter=COMMA))
+    except DelimiterConflict as exc:
+        LOG.warning("export to %s failed: %s", path, exc)
+        failed = True
+    lines = spark.read.option("lineSep", LINE_SEPARATOR).text(path).count() if path_exists(spark, path) else 0
+    return spark.createDataFrame([(conflicts, failed, lines)], "conflicts bigint, failed boolean, lines bigint")
 
 
 def export_load_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +160,16 @@ def manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect).
 
+COMMA_EXPORT_SQL = """
+with c as (select count(*) as n from (select distinct user_preference_id, x.c from (
+  select user_preference_id, unnest([
+    {'c': 'preference_value', 'v': preference_value}, {'c': 'created_by', 'v': created_by},
+    {'c': 'modified_by', 'v': modified_by}, {'c': 'reminder_time', 'v': reminder_time}]) as x
+  from user_preferences) where contains(x.v, ',')))
+select n as conflicts, n > 0 as failed,
+       case when n > 0 then 0 else (select count(*) from user_preferences) end as lines from c
+"""
+
 MANIFEST_COVERAGE_SQL = """
 with f as (select distinct file_name from extract_lines)
 select manifest_id, count(*) as entries, count(distinct url) as distinct_urls,

@@ -23,15 +23,16 @@ from stagekit.operators.merge import upsert_by_key as upsert
 from stagekit.operators.quality import ReconciliationError
 from stagekit.plans.catalog import source_descriptors
 from stagekit.plans.columns import conform, select_columns, target_schema
-from stagekit.session import read_table, table_path
+from stagekit.session import read_table
 from stagekit.sources.tables import (
     clone_table,
     read_current,
-    register_table,
     replace_table,
     table_exists,
 )
+from stagekit.sqljobs import run_job
 from stagekit.staging import TableLoad, stage_many, stage_table
+from stagekit.staging.repair import repair_table
 
 # Orders staged in two runs: everything before 1999 first, then orders changed after the bound.
 ORDERS_SEED_BEFORE = "1999-01-01 00:00:00"
@@ -43,6 +44,21 @@ REPORT_SCHEMA = (
 )
 
 
+PREFERENCE_USAGE_SCRIPT = """
+create table if not exists preference_usage (
+  category_id int, category_name string, created_month date, preferences bigint, users bigint, batch_no int
+) using parquet;
+insert overwrite table preference_usage
+select c.category_id, max(c.category_name), cast(trunc(p.created_on, 'MM') as date),
+       count(distinct p.user_preference_id), count(distinct p.user_id), $[?batch_no]
+from stg_user_preferences p
+left join stg_preference_types t on t.user_preference_type_id = p.user_preference_type_id
+left join stg_preference_categories c on c.category_id = t.user_preference_category_id
+where p.created_on is not null
+group by c.category_id, cast(trunc(p.created_on, 'MM') as date);
+select * from preference_usage"""
+
+
 def incremental_orders_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed an orders target as run 1, upsert changed orders as run 2, count rows per run id.
 
@@ -82,11 +98,6 @@ def preferences_load(spark: SparkSession, data_dir: str, **options) -> TableLoad
     )
 
 
-def attach_staged_target(spark: SparkSession, data_dir: str, name: str = PREFERENCES_TARGET) -> None:
-    """Attach the warehouse's current preference target as table ``name``."""
-    register_table(spark, name, table_path(data_dir, "staged_user_preferences"))
-
-
 def stage_full_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot-load user_preferences into stg_user_preferences and return the published rows."""
     published, _ = stage_table(spark, preferences_load(spark, data_dir), NIGHTLY)
@@ -95,7 +106,6 @@ def stage_full_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stage_incremental_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert preference rows changed since 2026-10-31 into the existing target by key."""
-    attach_staged_target(spark, data_dir)
     load = preferences_load(
         spark,
         data_dir,
@@ -115,7 +125,6 @@ def stage_incremental_composite_key(spark: SparkSession, data_dir: str) -> DataF
     never matches, so such rows stay. Reconciliation is the same whole-source check as the
     single-key load.
     """
-    attach_staged_target(spark, data_dir)
     load = preferences_load(
         spark,
         data_dir,
@@ -130,7 +139,6 @@ def stage_incremental_composite_key(spark: SparkSession, data_dir: str) -> DataF
 
 def stage_full_reconcile_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """A filtered snapshot load that fails reconciliation; the old target is returned unchanged."""
-    attach_staged_target(spark, data_dir)
     load = preferences_load(
         spark, data_dir, date_fields=PREFERENCES_DATE_FIELDS, from_date=PREFERENCES_FROM_DATE
     )
@@ -156,22 +164,18 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target replaced by the conformed inactive preferences; returns the new contents."""
-    attach_staged_target(spark, data_dir)
     batch = _conformed_batch(spark, data_dir, F.col("is_active") == F.lit(False))
     replaced, _ = replace_table(spark, PREFERENCES_TARGET, batch)
     return replaced
 
 
 def clone_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns and row counts of the target after a full clone and after an incremental one."""
+    """Columns and row counts of the target after an incremental clone and after a full one."""
     cols = select_columns(descriptors(spark, data_dir, "user_preferences"))
     schema = target_schema(cols)
     rows = []
-    clone_table(spark, PREFERENCES_TARGET, schema, incremental=False)
-    for run in ("full", "incremental"):
-        if run == "incremental":
-            attach_staged_target(spark, data_dir)
-            clone_table(spark, PREFERENCES_TARGET, schema, incremental=True)
+    for run in ("incremental", "full"):
+        clone_table(spark, PREFERENCES_TARGET, schema, incremental=run == "incremental")
         table = read_current(spark, PREFERENCES_TARGET)
         n = table.count()
         rows += [
@@ -183,6 +187,26 @@ def clone_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_staging_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the preference target in line with its source, keeping keys that are already right."""
+    cols = select_columns(descriptors(spark, data_dir, "user_preferences"))
+    source = conform(read_table(spark, data_dir, "user_preferences"), cols)
+    return repair_table(spark, PREFERENCES_TARGET, source, PREFERENCES_KEY[0], NIGHTLY)
+
+
+def build_preference_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the preference tables, then build monthly usage per category from them.
+
+    The script runs only after all three loads passed reconciliation and were published.
+    """
+    loads = [
+        lambda t=t: _catalog_load(spark, data_dir, t, f"stg_{t}")
+        for t in ("preference_categories", "preference_types", "user_preferences")
+    ]
+    stage_many(spark, loads, NIGHTLY)
+    return run_job(spark, PREFERENCE_USAGE_SCRIPT, batch_id=42, strict=True)
+
+
 def _report_frame(spark: SparkSession, reports) -> DataFrame:
     return spark.createDataFrame([r.as_row() for r in reports], REPORT_SCHEMA)
 
@@ -311,6 +335,30 @@ select *, {NIGHTLY_AUDIT_SQL}
 from ({conformed_preferences_sql()}) where is_active = 0
 """
 
+REPAIRED_PREFERENCES_SQL = f"""
+with s as (select * from ({conformed_preferences_sql()})),
+t as (select * exclude (etl_source_system_cd, etl_row_create_dts, etl_row_update_dts, etl_run_id)
+      from staged_user_preferences),
+off as (select distinct user_preference_id as k from
+        (select * from ((select * from s) except all (select * from t))
+         union all select * from ((select * from t) except all (select * from s))))
+select * from staged_user_preferences x
+where user_preference_id is not null and not exists (select 1 from off where k = x.user_preference_id)
+union all
+select *, {NIGHTLY_AUDIT_SQL} from s
+where user_preference_id is null or exists (select 1 from off where k = s.user_preference_id)
+"""
+
+PREFERENCE_USAGE_SQL = f"""
+select c.category_id, max({cut_sql(scrub_sql("c.category_name"), 2000)}) as category_name,
+       cast(date_trunc('month', p.created_on) as date) as created_month,
+       count(distinct p.user_preference_id) as preferences, count(distinct p.user_id) as users,
+       42 as batch_no
+from user_preferences p left join preference_types t using (user_preference_type_id)
+left join preference_categories c on c.category_id = t.user_preference_category_id
+where p.created_on is not null group by 1, 3
+"""
+
 UNCHANGED_TARGET_SQL = "select * from staged_user_preferences"
 
 SHARED_TABLE_REPORT_SQL = """

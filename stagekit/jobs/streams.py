@@ -13,7 +13,7 @@ from stagekit.jobs.common import (
 )
 from stagekit.plans.columns import select_columns
 from stagekit.session import new_run_dir, read_table, table_path
-from stagekit.sources.tables import read_current, register_table
+from stagekit.sources.tables import read_current
 from stagekit.streaming.incremental import start_incremental_stream
 
 STREAM_TARGET = "stg_user_preferences_stream"
@@ -24,7 +24,6 @@ def stream_stage_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second start reads the same checkpoint, finds nothing new and changes nothing.
     """
-    register_table(spark, STREAM_TARGET, table_path(data_dir, "staged_user_preferences"))
     columns = select_columns(descriptors(spark, data_dir, "user_preferences"))
     schema = read_table(spark, data_dir, "user_preferences").schema
     versions = new_run_dir(spark, f"streams/{STREAM_TARGET}/versions")

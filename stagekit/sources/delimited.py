@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 
 from stagekit.functions.render import render_text
 from stagekit.functions.text import NULL_SENTINEL, remove_quotes, truncate_utf8
+from stagekit.operators.merge import MissingKeys, write_upsert
 from stagekit.session import new_run_dir, path_exists
-from stagekit.sources.tables import WrittenVersion, publish
+from stagekit.sources.tables import WrittenVersion, publish, read_current
 
 TAB = "\t"
 # The loader's csv format has no delimiter clause of its own, so its delimiter is the default pipe.
@@ -36,10 +37,16 @@ TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 BOOLEAN_TEXTS = ("1", "0", "true", "false")
 
+CONFLICT_MESSAGE = "a value contains the delimiter {!r}"
+
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_VALUE = "bad_value"
 
 
+class DelimiterConflict(ValueError):
+    """A value to export contains the delimiter, which would shift the columns after it."""
+
+
 class ErrorBudgetExceeded(RuntimeError):
     """More lines were rejected than the load allows."""
 
@@ -78,13 +85,12 @@ def render_lines(df: DataFrame, fmt: DelimitedFormat = DelimitedFormat()) -> Dat
     """
     values = rendered_columns(df, fmt.sentinel)
     conflict = None
+    problem = CONFLICT_MESSAGE.format(fmt.delimiter)
     for v in values:
         term = F.instr(v, fmt.delimiter) > 0
         conflict = term if conflict is None else (conflict | term)
     line = F.concat_ws(fmt.delimiter, *values)
-    checked = F.when(
-        conflict, F.raise_error(F.lit(f"a value contains the delimiter {fmt.delimiter!r}"))
-    ).otherwise(line)
+    checked = F.when(conflict, F.raise_error(F.lit(problem))).otherwise(line)
     return df.select(checked.alias("value"))
 
 
@@ -105,12 +111,21 @@ def delimiter_conflicts(df: DataFrame, key: str, delimiter: str, sentinel: str =
 def export_delimited(df: DataFrame, path: str, fmt: DelimitedFormat = DelimitedFormat()) -> str:
     """Write ``df`` as headerless, unquoted delimited text to ``path``; each task writes a part.
 
-    gzip files cannot be split when read, so the parts keep reads parallel.
+    gzip files cannot be split when read, so the parts keep reads parallel. A value that contains the
+    delimiter raises ``DelimiterConflict``. Parts appear only once all tasks have succeeded (the first
+    commit algorithm), so a failed export leaves no line behind.
     """
     writer = render_lines(df, fmt).write.option("lineSep", LINE_SEPARATOR)
+    writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "1")
     if fmt.gzip:
         writer = writer.option("compression", "gzip")
-    writer.text(path)
+    try:
+        writer.text(path)
+    except Exception as exc:
+        problem = CONFLICT_MESSAGE.format(fmt.delimiter)
+        if problem in str(exc):
+            raise DelimiterConflict(problem) from exc
+        raise
     return path
 
 
@@ -284,7 +299,7 @@ class LoadResult:
 
     loaded: int
     rejected: int
-    budget: int
+    budget: int | None
     target_location: str
     quarantine_location: str
     published: bool
@@ -296,27 +311,41 @@ def load_delimited(
     schema: T.StructType,
     *,
     target: str | None = None,
+    keys: Sequence[str] | None = None,
     limits: dict[str, int | None] | None = None,
     fmt: DelimitedFormat = DelimitedFormat(),
-    max_errors: int = 0,
+    max_errors: int | None = 0,
+    file_column: str | None = None,
 ) -> LoadResult:
     """Load files by position into ``schema``, quarantine bad lines, and publish within budget.
 
     A first pass counts good and rejected lines and writes nothing. When the rejects exceed
-    ``max_errors`` it raises ``ErrorBudgetExceeded``. Otherwise good rows are written in one pass
-    without a join; only rejected lines are numbered. The target table (when named) is switched to
-    the good rows.
+    ``max_errors`` (None: any number may be rejected) it raises ``ErrorBudgetExceeded``. Otherwise good
+    rows are written in one pass without a join; only rejected lines are numbered.
+
+    The target table (when named) is switched to the good rows. With ``keys`` its old rows whose key
+    equals no good row's key stay beside them, as in ``upsert_by_key``. ``file_column`` names a column
+    that tells each good row's file; it is for loads without a target.
     """
+    if keys is not None and (target is None or not keys):
+        raise MissingKeys("an upsert from files needs a target and at least one key column")
     lines = _placed_lines(_raw_lines(spark, paths), fmt.gzip)
     parsed = parse_lines(_repeat_listed(spark, lines, paths), schema, limits, fmt)
     good = F.col("reason").isNull()
     counts = parsed.agg(F.count_if(good).alias("good"), F.count_if(~good).alias("rejected")).first()
     loaded, rejected = int(counts["good"]), int(counts["rejected"])
-    if rejected > max_errors:
+    if max_errors is not None and rejected > max_errors:
         raise ErrorBudgetExceeded(rejected, max_errors, loaded)
     attempt = new_run_dir(spark, f"loads/{target or 'delimited'}")
     good_dir, bad_dir = f"{attempt}/good", f"{attempt}/rejected"
-    parsed.filter(good).select("values.*").write.parquet(good_dir)
+    own = [F.col("source_file").alias(file_column)] if file_column else []
+    rows = parsed.filter(good).select(*own, "values.*")
+    if keys:
+        current = read_current(spark, target)
+        schema = current.schema
+        write_upsert(current, rows, keys, good_dir)
+    else:
+        rows.write.parquet(good_dir)
     if rejected:
         bad = _with_numbers(parsed.filter(~good).drop("values"), lines)
         bad.select(*QUARANTINE_SCHEMA.fieldNames()).write.parquet(bad_dir)

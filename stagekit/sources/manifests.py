@@ -4,14 +4,24 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagekit.session import path_exists
+from stagekit.operators.merge import MissingKeys, write_upsert
+from stagekit.session import new_run_dir, path_exists
+from stagekit.sources.delimited import (
+    DelimitedFormat,
+    LoadResult,
+    load_delimited,
+    read_loaded,
+    read_quarantine,
+)
+from stagekit.sources.tables import WrittenVersion, publish, read_current
 
 
 LOG = logging.getLogger("stagekit.manifests")
@@ -87,18 +97,114 @@ def load_manifest(
     *,
     target: str | None = None,
     limits: dict[str, int | None] | None = None,
-    fmt=None,
-    max_errors: int = 0,
-):
+    fmt: DelimitedFormat = DelimitedFormat(),
+    max_errors: int | None = 0,
+) -> LoadResult:
     """Load exactly the listed files as one batch, every entry mandatory.
 
     A path listed twice is read twice. Any missing path raises ``MissingManifestFiles`` before
     anything is read, so the target is unchanged.
     """
-    from stagekit.sources.delimited import DelimitedFormat, load_delimited
-
     check_manifest(spark, paths)
     return load_delimited(
-        spark, list(paths), schema, target=target, limits=limits,
-        fmt=fmt or DelimitedFormat(), max_errors=max_errors,
+        spark, list(paths), schema, target=target, limits=limits, fmt=fmt, max_errors=max_errors
+    )
+
+
+def read_manifests(spark: SparkSession, location: str) -> DataFrame:
+    """Entries of stored manifest documents: (manifest_id, entry_no, url).
+
+    ``location`` has one folder ``manifest_id=<n>`` for each manifest, which holds its JSON document.
+    """
+    form = "entries array<struct<url: string, mandatory: boolean>>"
+    documents = spark.read.option("wholetext", True).text(location)
+    entries = documents.select(F.col("manifest_id").cast("bigint"), F.from_json("value", form)["entries"].alias("all"))
+    return entries.select("manifest_id", F.posexplode("all").alias("entry_no", "entry")).select(
+        "manifest_id", "entry_no", "entry.url"
     )
+
+
+@dataclass
+class ManifestRows:
+    """What a load of several manifests read, and what it could not."""
+
+    rows: DataFrame
+    missing: dict[int, list[str]]
+    over_budget: dict[int, int]
+    files: LoadResult | None
+
+
+def load_manifests(
+    spark: SparkSession,
+    entries: DataFrame,
+    folder: str,
+    schema: T.StructType,
+    *,
+    url_of: Callable[[Column], Column] = lambda path: path,
+    limits: dict[str, int | None] | None = None,
+    fmt: DelimitedFormat = DelimitedFormat(),
+    max_errors: int | None = 0,
+) -> ManifestRows:
+    """Rows of all manifests whose files exist, read in one load and tagged by ``manifest_id``.
+
+    ``entries`` has the columns manifest_id and url; ``folder`` holds the files, and ``url_of`` gives the
+    url that a file's path stands for. One listing of the folder tells which manifests are complete; a
+    manifest with a missing file gives no row. Each file is read once, however many manifests list it,
+    and its rows appear once for every entry. A manifest with more than ``max_errors`` rejected lines
+    gives no row either.
+    """
+    listing = spark.read.format("binaryFile").load(folder)  # contents are not read
+    files = listing.select("path", url_of(F.col("_metadata.file_path")).alias("url"))
+    status = manifest_coverage(entries, files.select("url")).select("manifest_id", "loadable")
+    lost = entries.join(files.select("url").distinct(), "url", "left_anti").distinct()
+    missing: dict[int, list[str]] = {}
+    for r in lost.orderBy("manifest_id", "url").toLocalIterator():
+        missing.setdefault(r["manifest_id"], []).append(r["url"])
+    for name, urls in missing.items():
+        LOG.warning("manifest %s cannot load; missing files: %s", name, urls)
+    listed = (
+        entries.join(status.where("loadable"), "manifest_id")
+        .groupBy("manifest_id", "url")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    # Spark's reader takes the files' paths as a list, as long as the folder's listing at most.
+    wanted = [r["path"] for r in files.join(listed.select("url").distinct(), "url", "left_semi").collect()]
+    if not wanted:
+        empty = spark.createDataFrame([], T.StructType([T.StructField("manifest_id", T.LongType()), *schema.fields]))
+        return ManifestRows(empty, missing, {}, None)
+    result = load_delimited(
+        spark, wanted, schema, limits=limits, fmt=fmt, max_errors=None, file_column="_file"
+    )
+    over: dict[int, int] = {}
+    if max_errors is not None and result.rejected:
+        bad = read_quarantine(spark, result).groupBy(url_of(F.col("source_file")).alias("url")).count()
+        sums = bad.join(listed, "url").groupBy("manifest_id").agg(F.sum(F.col("count") * F.col("_copies")).alias("n"))
+        over = {r["manifest_id"]: r["n"] for r in sums.where(F.col("n") > max_errors).collect()}
+        for name, n in over.items():
+            LOG.warning("manifest %s cannot load; %d rejected lines exceed %d", name, n, max_errors)
+        listed = listed.where(~F.col("manifest_id").isin(list(over))) if over else listed
+    kept = T.StructType([T.StructField("_file", T.StringType()), *schema.fields])
+    rows = read_loaded(spark, result, kept).withColumn("url", url_of(F.col("_file"))).join(listed, "url")
+    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")))
+    return ManifestRows(rows.select("manifest_id", *schema.fieldNames()), missing, over, result)
+
+
+def upsert_manifests(spark: SparkSession, loaded: ManifestRows, target: str, keys: Sequence[str]) -> None:
+    """Upsert the rows of all manifests into ``target`` by key, as if loaded one by one in id order.
+
+    A later manifest replaces the rows that an earlier one brought for the same key. So of each key only
+    the last manifest's rows count, and one upsert gives the result of all. Rows with a NULL in a key
+    column replace nothing and are never replaced.
+    """
+    if not keys:
+        raise MissingKeys("an upsert needs at least one key column")
+    rows = loaded.rows
+    no_key = F.lit(False)
+    for k in keys:
+        no_key = no_key | F.col(k).isNull()
+    last = rows.where(~no_key).groupBy(*keys).agg(F.max("manifest_id").alias("manifest_id"))
+    batch = rows.where(~no_key).join(last, [*keys, "manifest_id"], "left_semi").unionByName(rows.where(no_key))
+    current = read_current(spark, target)
+    location = new_run_dir(spark, f"tables/{target}")
+    write_upsert(current, batch, keys, location)
+    publish(spark, target, WrittenVersion(location, -1), current.schema)

@@ -7,18 +7,21 @@ from stagekit.sqljobs.params import (
     expand_placeholders,
     normalize_from_date,
     resolve_params,
+    unresolved_placeholders,
 )
-from stagekit.sqljobs.runner import ScriptError, run_job, run_script, split_statements
+from stagekit.sqljobs.runner import ScriptError, UnresolvedPlaceholders, run_job, run_script, split_statements
 
 __all__ = [
     "DEFAULT_BATCH_ID",
     "DEFAULT_FROM_DATE",
     "DEFAULT_TO_DATE",
     "ScriptError",
+    "UnresolvedPlaceholders",
     "expand_placeholders",
     "normalize_from_date",
     "resolve_params",
     "run_job",
     "run_script",
     "split_statements",
+    "unresolved_placeholders",
 ]

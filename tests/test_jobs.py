@@ -10,6 +10,7 @@ import pytest
 
 from stagekit.jobs import columns, files, reports, sql, staging, streams
 from stagekit.operators.quality import ReconciliationError
+from stagekit.sources.tables import register_table
 from stagekit.sqljobs import expand_placeholders, resolve_params
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -23,6 +24,7 @@ WITH_SQL = [
     (reports.reconcile_counts, reports.PAIR_RECONCILIATION_SQL),
     (files.export_user_preferences_delimited, files.EXPORTED_LINES_SQL),
     (files.find_delimiter_conflicts, files.COMMA_CONFLICTS_SQL),
+    (files.export_comma_delimited_fails, files.COMMA_EXPORT_SQL),
     (files.export_load_round_trip, files.ROUND_TRIP_ROWS_SQL),
     (files.manifest_coverage, files.MANIFEST_COVERAGE_SQL),
     (columns.filter_changed_rows, columns.CHANGED_PREFERENCES_SQL),
@@ -48,6 +50,8 @@ WITH_SQL = [
     (staging.stage_full_user_preferences, staging.STAGED_PREFERENCES_SQL),
     (staging.stage_incremental_user_preferences, staging.INCREMENTAL_PREFERENCES_SQL),
     (staging.stage_incremental_composite_key, staging.COMPOSITE_KEY_INCREMENTAL_SQL),
+    (staging.repair_staging_target, staging.REPAIRED_PREFERENCES_SQL),
+    (staging.build_preference_mart, staging.PREFERENCE_USAGE_SQL),
     (staging.stage_many_reference_tables, staging.REFERENCE_TABLE_REPORT_SQL),
     (staging.stage_full_app_users_selected, staging.SELECTED_USERS_SQL),
     (staging.stage_full_reconcile_failure, staging.UNCHANGED_TARGET_SQL),
@@ -62,6 +66,16 @@ WITH_SQL = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def existing_targets(spark, sf001, request):
+    """The incremental jobs meet a target with rows, as an earlier run left it."""
+    folder = request.getfixturevalue(request.node.callspec.params.get("folder", "sf001")) if hasattr(
+        request.node, "callspec"
+    ) else sf001
+    for name in ("stg_user_preferences", streams.STREAM_TARGET):
+        register_table(spark, name, f"{folder}/staged_user_preferences.parquet")
+
+
 @pytest.mark.parametrize("job,reference", WITH_SQL, ids=[j.__name__ for j, _ in WITH_SQL])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_job_matches_reference_sql(spark, request, folder, job, reference):
