@@ -18,6 +18,7 @@ PREFERENCES_FROM_DATE = dt.datetime(2026, 10, 31, 0, 0, 45)
 PREFERENCES_DATE_FIELDS = ("created_on", "modified_on")
 PREFERENCES_KEY = ("user_preference_id",)
 PREFERENCES_TARGET = "stg_user_preferences"
+PREFERENCES_HISTORY = "hist_user_preferences"
 
 CATALOG_TABLE = "source_columns"
 

@@ -12,6 +12,7 @@ from stagekit.jobs.common import (
     NIGHTLY,
     PREFERENCES_DATE_FIELDS,
     PREFERENCES_FROM_DATE,
+    PREFERENCES_HISTORY,
     PREFERENCES_KEY,
     PREFERENCES_TARGET,
     catalog,
@@ -32,6 +33,7 @@ from stagekit.sources.tables import (
 )
 from stagekit.sqljobs import run_job
 from stagekit.staging import TableLoad, stage_many, stage_table
+from stagekit.staging.history import stage_with_history
 from stagekit.staging.repair import repair_table
 
 # Orders staged in two runs: everything before 1999 first, then orders changed after the bound.
@@ -118,6 +120,21 @@ def stage_incremental_user_preferences(spark: SparkSession, data_dir: str) -> Da
     return published
 
 
+def stage_incremental_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incremental preference load, keeping replaced rows of the types that maintain history."""
+    load = preferences_load(
+        spark,
+        data_dir,
+        incremental=True,
+        key_fields=PREFERENCES_KEY,
+        date_fields=PREFERENCES_DATE_FIELDS,
+        from_date=PREFERENCES_FROM_DATE,
+    )
+    types = read_table(spark, data_dir, "preference_types").where("is_maintain_history")
+    tracked = types.select("user_preference_type_id")
+    return stage_with_history(spark, load, NIGHTLY, PREFERENCES_HISTORY, tracked)
+
+
 def stage_incremental_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert preference rows changed since 2026-10-31 keyed on (id, type id) and publish them.
 
@@ -307,6 +324,23 @@ union all
 select * from batch
 """
 
+PREFERENCE_COLUMNS = (
+    "user_preference_id", "user_id", "user_preference_type_id", "preference_value", "numeric_value", "is_active",
+    "created_on", "modified_on", "created_by", "modified_by", "row_version", "reminder_time",
+)
+SAME_PREFERENCE_SQL = " and ".join(f"b.{c} is not distinct from t.{c}" for c in PREFERENCE_COLUMNS)
+
+REPLACED_PREFERENCES_SQL = f"""
+with batch as (
+  select * from ({conformed_preferences_sql()})
+  where created_on > timestamp '2026-10-31 00:00:00' or modified_on > timestamp '2026-10-31 00:00:00')
+select t.*, timestamp '2027-01-05 03:00:00' as replaced_dts, cast(1799118000 as bigint) as replaced_run_id
+from staged_user_preferences t
+where user_preference_id in (select user_preference_id from batch where user_preference_id is not null)
+  and user_preference_type_id in (select user_preference_type_id from preference_types where is_maintain_history)
+  and not exists (select 1 from batch b where {SAME_PREFERENCE_SQL})
+"""
+
 COMPOSITE_KEY_INCREMENTAL_SQL = f"""
 with batch as (
   select *, {NIGHTLY_AUDIT_SQL}

@@ -54,11 +54,12 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return kept.unionByName(batch)
 
 
-def write_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], location: str, kept: Column | None = None) -> None:
+def write_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], location: str, kept: Column | None = None) -> DataFrame:
     """Write what ``upsert_by_key`` gives to the new folder ``location``, reading ``batch`` once.
 
     The batch is written first and its keys are read back from those files, so a source that changes
     meanwhile can't leave old rows beside new ones. Target rows for which ``kept`` holds always stay.
+    Returns the batch as written.
     """
     if not keys:
         raise MissingKeys("an upsert needs at least one key column")
@@ -71,6 +72,7 @@ def write_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], locat
     if kept is not None:
         rest = rest.unionByName(target.filter(kept))
     rest.write.mode("append").parquet(location)
+    return written
 
 
 def _any_null(keys: Sequence[str]):

@@ -63,7 +63,7 @@ class TableLoad:
 
 @dataclass
 class StageReport:
-    """The outcome of one load: counts, verdict and the published version."""
+    """The outcome of one load: counts, verdict, the new version and, if incremental, its batch."""
 
     src_table: str
     tgt_table: str
@@ -72,6 +72,7 @@ class StageReport:
     published: bool = False
     columns: list[TargetColumn] = field(default_factory=list)
     schema: T.StructType | None = None
+    batch: DataFrame | None = None
 
     def as_row(self) -> dict:
         r = self.reconciliation
@@ -111,13 +112,14 @@ def prepare_load(spark: SparkSession, load: TableLoad, context: RunContext) -> S
         if clone_table(spark, load.target, schema, incremental=True) is False:
             check_columns(schema, spark.table(load.target).schema, raise_on_mismatch=True)
 
+    written = None
     batch = filter_changed_rows(load.source, load.from_date, load.date_fields)
     batch = add_audit_columns(conform(batch, columns, limit_unit=load.limit_unit), context)
     if load.incremental:
         current = spark.table(load.target)
         schema = current.schema
         location = new_run_dir(spark, f"tables/{load.target}")
-        write_upsert(current, batch, list(load.key_fields), location)
+        written = write_upsert(current, batch, list(load.key_fields), location)
     else:
         location = write_version(batch, load.target).location
     # The source and the written files are counted apart, so a row lost on the way shows.
@@ -136,7 +138,7 @@ def prepare_load(spark: SparkSession, load: TableLoad, context: RunContext) -> S
     if not result.passed:
         delete_own_dir(spark, version.location)
         raise ReconciliationError(result)
-    report.schema = schema
+    report.schema, report.batch = schema, written
     return report
 
 

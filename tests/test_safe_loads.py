@@ -13,15 +13,20 @@ from pyspark.sql import types as T
 from stagekit.context import RunContext
 from stagekit.functions.render import render_value
 from stagekit.operators.changes import filter_changed_rows, floor_to_minute
-from stagekit.operators.merge import write_upsert
+from stagekit.operators.audit import add_audit_columns
+from stagekit.operators.merge import MissingKeys, write_upsert
 from stagekit.operators.profiles import distinct_profile
 from stagekit.plans.catalog import descriptors_from_schema, source_descriptors
 from stagekit.plans.columns import conform, select_columns, target_schema
 from stagekit.session import new_run_dir
 from stagekit.sources.delimited import ErrorBudgetExceeded, load_delimited, read_lines, read_loaded, read_quarantine
-from stagekit.sources.tables import clone_table, read_current
+from stagekit.sources.manifests import load_manifests, upsert_manifests
+from stagekit.sources.tables import clone_table, read_current, register_table, replace_table, table_location
 from stagekit.sqljobs.params import expand_placeholders
 from stagekit.sqljobs.runner import run_script, split_statements
+from stagekit.staging import TableLoad
+from stagekit.staging.history import stage_with_history
+from stagekit.staging.repair import repair_table
 from stagekit.streaming.incremental import start_incremental_stream
 
 
@@ -56,7 +61,7 @@ def test_stream_result_does_not_depend_on_micro_batches(spark, scratch, files):
     start_incremental_stream(
         spark, f"{scratch}/in", schema, target=name, versions=new_run_dir(spark, "versions"),
         checkpoint=f"{scratch}/c", columns=columns, keys=["id"], context=RunContext.now(), max_files_per_trigger=files,
-    ).awaitTermination()
+    ).awaitTermination()
     rows = sorted((r["id"], r["v"]) for r in read_current(spark, name).collect())
     spark.sql(f"DROP TABLE {name}")
     assert rows == [(1, "f0"), (1, "f1"), (1, "f2"), (10, "x"), (11, "x"), (12, "x")]
@@ -121,3 +126,67 @@ def test_table_with_a_column_called_location(spark):
     clone_table(spark, name, T.StructType([T.StructField("Location", T.StringType())]))
     assert read_current(spark, name).count() == 0
     spark.sql(f"DROP TABLE {name}")
+
+
+@pytest.fixture()
+def target(spark):
+    """A table of keys and values, made up for the test, with a repeated key and a missing one."""
+    name = f"t_{uuid.uuid4().hex}"
+    replace_table(spark, name, spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "id long, v string"))
+    yield name
+    spark.sql(f"DROP TABLE {name}")
+
+
+def _pairs(df):
+    return sorted(((r["id"], r["v"]) for r in df.collect()), key=str)
+
+
+def test_files_replace_only_the_keys_they_bring(spark, scratch, target):
+    schema = spark.table(target).schema
+    path = _gz(f"{scratch}/a.gz", "1\tnew\n1\tnew\nNone\tmore\nbad\n")
+    with pytest.raises(MissingKeys):
+        load_delimited(spark, ["/no/such/file"], schema, target=target, keys=[])
+    load_delimited(spark, [path], schema, target=target, keys=["id"], max_errors=None)
+    assert _pairs(read_current(spark, target)) == [(1, "new"), (1, "new"), (2, "c"), (None, "d"), (None, "more")]
+
+
+def test_manifests_load_as_if_one_by_one(spark, scratch, target):
+    for name, text in {"a": "1\ta\n5\ta\n", "b": "1\tb\nNone\tb\nbad\n", "c": "2\tlost\n"}.items():
+        _gz(f"{scratch}/{name}.gz", text)
+    entries = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "none")]
+    loaded = load_manifests(
+        spark, spark.createDataFrame(entries, "manifest_id long, url string"), scratch, spark.table(target).schema,
+        url_of=lambda path: F.regexp_extract(path, "([^/]*)[.]gz$", 1), max_errors=2,
+    )
+    assert (loaded.missing, loaded.over_budget) == ({3: ["none"]}, {})
+    upsert_manifests(spark, loaded, target, ["id"])
+    assert _pairs(read_current(spark, target)) == [
+        (1, "b"), (1, "b"), (2, "c"), (5, "a"), (None, "b"), (None, "b"), (None, "d"),
+    ]
+
+
+def test_a_second_repair_changes_nothing(spark, target):
+    replace_table(spark, target, add_audit_columns(read_current(spark, target), RunContext.now()))
+    source = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c"), (2, "c"), (3, "e")], "id long, v string")
+    first = repair_table(spark, target, source, "id", RunContext(dt.datetime(2030, 1, 1), 7, None)).collect()
+    assert sorted((r["id"], r["v"], r["etl_run_id"] == 7) for r in first) == [
+        (1, "a", False), (1, "b", False), (2, "c", True), (2, "c", True), (3, "e", True),
+    ]
+    again = repair_table(spark, target, source, "id", RunContext(dt.datetime(2030, 1, 2), 8, None)).collect()
+    assert sorted(again) == sorted(first)
+
+
+def test_history_of_a_rerun_load_lands_once(spark, target):
+    history = f"h_{uuid.uuid4().hex}"
+    context = RunContext(dt.datetime(2030, 1, 1), 7, None)
+    replace_table(spark, target, add_audit_columns(read_current(spark, target), RunContext.now()))
+    before = table_location(spark, target)
+    source = spark.createDataFrame([(1, "a"), (1, "x"), (2, "y"), (4, "z")], "id long, v string")
+    load = TableLoad(source, target, incremental=True, key_fields=["id"])
+    tracked = spark.createDataFrame([("b",), ("c",)], "v string")
+    for _ in range(2):
+        rows = stage_with_history(spark, load, context, history, tracked)
+        assert _pairs(rows) == [(1, "b"), (2, "c")]
+        # As if the load had stopped before the switch.
+        register_table(spark, target, before)
+    spark.sql(f"DROP TABLE {history}")
