@@ -289,7 +289,7 @@ def identify_language(text: Column, model: Broadcast | None) -> Column:
         return F.struct(
             F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"),
             F.lit(False).alias("accepted"), F.lit(None).cast("double").alias("bits_per_char"),
-        )
+        )
 
     @F.pandas_udf(RESULT)
     def judge(texts: pd.Series) -> pd.DataFrame:

@@ -22,7 +22,7 @@ MOST_BROADCAST = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
-                   most: float = 2.0) -> DataFrame:
+                   most: float = 2.0) -> DataFrame:
     """Words to take from each source: (source, source_size, n, target).
 
     ``sizes`` has the columns ``source`` and ``size``. Sources in order of code points, null last,
@@ -87,7 +87,7 @@ def _settle(items: Column, level: int) -> Column:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
+                weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """Copies of each document in the mix: (id, source, size, source_size, target, copies, taken).
 
     Sizes count words; a null text has none. ``taken`` is copies times size. The words taken from a

@@ -86,7 +86,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
 
 
 def nearest_by_product(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vector_col: str = "embedding",
-                       k: int = 20) -> DataFrame:
+                       k: int = 20) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query: (query_id, rank, id, score).
 
     ``is_query`` is an SQL condition on ``vectors``. Every query meets every other row, block by

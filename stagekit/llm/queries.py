@@ -48,7 +48,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted",
         "found.bits_per_char",
-    )
+    )
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(k).alias(f"n_{k}") for k in KINDS],
         F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"),
-    )
+    )
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint", "near_edited", "near_next",
-    )
+    )
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,4 +135,4 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"),
-    )
+    )

@@ -123,7 +123,7 @@ def _located(df: DataFrame, text: str, pattern: str, out: str) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, ratios: list[int], text_col: str = "text", out: str = "secrets",
-                 least_bits: float = 25.0) -> DataFrame:
+                 least_bits: float = 25.0) -> DataFrame:
     """Add ``out``: each text's secrets as an array of (start, rank, end), ordered.
 
     ``rank`` indexes KINDS; positions count code points and ``end`` is exclusive. Matches of a

@@ -222,7 +222,7 @@ def near_duplicate_groups(prints: DataFrame, most_bits: int = 3) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
-                     most_bits: int = 3) -> DataFrame:
+                     most_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
     Of rows that repeat an id one stays. Rows without an id all stay.

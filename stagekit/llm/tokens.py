@@ -35,7 +35,7 @@ class TokenCounter:
         if (
             spec["model"]["type"] != "BPE" or spec["normalizer"] or splitter.get("type") != "ByteLevel"
             or splitter.get("add_prefix_space") or not splitter.get("use_regex", True)
-        ):
+        ):
             raise ValueError(f"{path}: only plain byte-level BPE files are supported")
         # Vocabulary files write bytes that aren't printable as characters from 256 on.
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]

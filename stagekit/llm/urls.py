@@ -109,4 +109,4 @@ def judge_urls(pages: DataFrame, url_col: str, rules: list[UrlRule], default: st
             url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
             "judged.rule", "judged.pattern", "judged.verdict",
         ),
-    )
+    )
