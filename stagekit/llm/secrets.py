@@ -8,6 +8,7 @@ by enough is reported too. Everything runs as Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -81,6 +82,18 @@ def randomness(token: Column, ratios: list[int]) -> Column:
     return F.aggregate(F.split(token, ""), start, step, lambda state: state["sum"] / 100.0)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is worked out once, however often it is needed."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of BLOCK items, so that no step handles all of a very long one."""
+    count = F.ceil(F.size(items) / BLOCK).cast("int")
+    numbers = F.slice(F.sequence(F.lit(0), count), F.lit(1), count)
+    return F.transform(numbers, lambda b: F.slice(items, b * BLOCK + 1, F.lit(BLOCK)))
+
+
 def _located(df: DataFrame, text: str, pattern: str, out: str) -> DataFrame:
     """Add ``out``: the matches of ``pattern`` in order, each with start, end and found.
 
@@ -92,12 +105,7 @@ def _located(df: DataFrame, text: str, pattern: str, out: str) -> DataFrame:
     steps = F.zip_with(out, gaps, lambda f, g: F.struct(f.alias("found"), g.alias("gap")))
     none = F.array().cast("array<struct<found:string,gap:int>>")
     stepped = found.withColumn(out, F.when(F.size(out) > 0, steps).otherwise(none))
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(out) - 1) / BLOCK).cast("int")),
-        lambda b: F.slice(F.col(out), b * BLOCK + 1, F.lit(BLOCK)),
-    )
-    no_blocks = F.array().cast("array<array<struct<found:string,gap:int>>>")
-    blocked = stepped.withColumn(out, F.when(F.size(out) > 0, blocks).otherwise(no_blocks))
+    blocked = stepped.withColumn(out, _blocks(F.col(out)))
 
     def wide(block: Column) -> Column:
         return F.aggregate(block, F.lit(0), lambda n, s: n + s["gap"] + F.length(s["found"]))
@@ -144,10 +152,23 @@ def find_secrets(docs: DataFrame, ratios: list[int], text_col: str = "text", out
     long_enough = F.filter(names[0], lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6)
     base = F.concat(ranked(long_enough, 0), ranked(F.col(names[1]), 1), ranked(F.col(names[2]), 2))
     found = found.withColumn(names[0], base)
-    likely = F.filter(
-        names[3],
-        lambda s: ~F.exists(names[0], lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        & (randomness(s["found"], ratios) >= least_bits),
+
+    def touches(assigned: Column, s: Column) -> Column:
+        """Whether a token overlaps an assignment; only blocks that reach it are searched."""
+        return F.exists(
+            assigned,
+            lambda b: (F.get(b, F.lit(0))["start"] < s["end"]) & (s["start"] < F.element_at(b, -1)["end"])
+            & F.exists(b, lambda a: (a["start"] < s["end"]) & (s["start"] < a["end"])),
+        )
+
+    # Access keys and hexadecimal strings always lie within one token, so its text shows them.
+    likely = _let(
+        _blocks(F.filter(names[0], lambda s: s["rank"] == 0)),
+        lambda assigned: F.filter(
+            names[3],
+            lambda s: ~s["found"].rlike(f"{ACCESS}|{HEX}") & ~touches(assigned, s)
+            & (randomness(s["found"], ratios) >= least_bits),
+        ),
     )
     return found.withColumn(out, F.array_sort(F.concat(names[0], ranked(likely, 3)))).drop(text, *names)
 
@@ -162,16 +183,30 @@ def spans_text(spans: Column) -> Column:
 
 def mask_secrets(text: Column, spans: Column) -> Column:
     """The text with every span, or run of overlapping spans, replaced by MASK."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        apart = (s["start"] > state["at"]) | (s["start"] == 0)
-        parts = F.when(apart, F.concat(state["parts"], F.array(between, F.lit(MASK)))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.alias("parts"))
+    def hide(block: Column, own: Column) -> Column:
+        """The part of the text from ``own.begin`` to the last end in a block."""
 
-    def finish(state: Column) -> Column:
-        rest = F.substring(text, state["at"] + 1, F.length(text))
-        return F.array_join(F.concat(state["parts"], F.array(rest)), "")
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+        def step(state: Column, s: Column) -> Column:
+            between = F.substring(own["text"], state["at"] - own["begin"] + 1, s["start"] - state["at"])
+            apart = (s["start"] > state["at"]) | (s["start"] == 0)
+            parts = F.when(apart, F.concat(state["parts"], F.array(between, F.lit(MASK)))).otherwise(state["parts"])
+            return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.alias("parts"))
+
+        start = F.struct(own["begin"].alias("at"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(block, start, step, lambda state: F.array_join(state["parts"], ""))
+
+    def hide_all(x: Column) -> Column:
+        def part(block: Column, i: Column) -> Column:
+            begin = F.aggregate(F.slice(x["ends"], F.lit(1), i), F.lit(0), lambda a, b: F.greatest(a, b))
+            size = F.greatest(F.get(x["ends"], i) - begin, F.lit(0))
+            own = F.struct(begin.alias("begin"), F.substring(text, begin + 1, size).alias("text"))
+            return _let(own, lambda own: hide(block, own))
+
+        rest = F.substring(text, F.array_max(x["ends"]) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(x["blocks"], part), ""), rest)
+
+    ends = _let(_blocks(spans), lambda blocks: F.struct(
+        blocks.alias("blocks"), F.transform(blocks, lambda b: F.array_max(F.transform(b, lambda s: s["end"]))).alias("ends")
+    ))
+    return F.when(F.size(spans) > 0, _let(ends, hide_all)).otherwise(text)

@@ -7,6 +7,7 @@ known; two neighbours are spliced where both begin a token and where no token ca
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,8 @@ from stagekit.llm.common import use_small_batches
 
 CHUNK = 32_768
 OVERLAP = 128
+#: White space so long that the split pattern can't look past it.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{65536,}")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -45,13 +48,23 @@ class TokenCounter:
         vocabulary = {k: v for k, v in spec["model"]["vocab"].items() if k not in special}
         ranks = {bytes(byte[c] for c in token): rank for token, rank in vocabulary.items()}
         self.encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.one_word = tiktoken.Encoding(f"{path} unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self.special = tuple(special)
         self.sizes = np.zeros(self.encoding.max_token_value + 1, np.int64)
         for token, rank in [*ranks.items(), *((t.encode(), k) for t, k in special.items())]:
             self.sizes[rank] = len(token)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; special strings inside it are one token each."""
-        return self.encoding.encode(text, allowed_special="all")
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) > CHUNK else ():
+            # The last space of a run belongs to the word that follows.
+            ends = run.end() == len(text) or text.startswith(self.special, run.end())
+            end = run.end() if ends else run.end() - 1
+            ids += self.encoding.encode(text[at : run.start()], allowed_special="all")
+            ids += self.one_word.encode(text[run.start() : end])
+            at = end
+        return ids + self.encoding.encode(text[at:], allowed_special="all")
 
     def count(self, text: str) -> int:
         """Number of tokens of a text of any length."""
