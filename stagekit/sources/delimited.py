@@ -162,7 +162,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], *, gzip: bool | None =
     return _repeat_listed(spark, number_lines(_raw_lines(spark, paths), gzip=gzip), paths)
 
 
-def _placed_lines(raw: DataFrame, gzip: bool | None) -> DataFrame:
+def place_lines(raw: DataFrame, gzip: bool | None) -> DataFrame:
     """Lines with their file, split and a row id that rises within the split.
 
     Row ids are assigned in the scan, before any exchange, so a retried task reproduces them.
@@ -203,10 +203,16 @@ def _with_numbers(some: DataFrame, all_lines: DataFrame) -> DataFrame:
 
 def number_lines(raw: DataFrame, *, gzip: bool | None = None) -> DataFrame:
     """Number the lines of ``raw`` (value, file_path, file_block_start) within their files."""
-    lines = _placed_lines(raw, gzip)
+    lines = place_lines(raw, gzip)
     return _with_numbers(lines, lines)
 
 
+def number_rejects(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rejected ones of parsed lines, in QUARANTINE_SCHEMA; ``lines`` are all the placed lines."""
+    bad = parsed.filter(F.col("reason").isNotNull()).drop("values")
+    return _with_numbers(bad, lines).select(*QUARANTINE_SCHEMA.fieldNames())
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The absolute, URL-encoded path part of ``path``, as it appears in reported file paths."""
     jvm = spark.sparkContext._jvm
@@ -329,7 +335,7 @@ def load_delimited(
     """
     if keys is not None and (target is None or not keys):
         raise MissingKeys("an upsert from files needs a target and at least one key column")
-    lines = _placed_lines(_raw_lines(spark, paths), fmt.gzip)
+    lines = place_lines(_raw_lines(spark, paths), fmt.gzip)
     parsed = parse_lines(_repeat_listed(spark, lines, paths), schema, limits, fmt)
     good = F.col("reason").isNull()
     counts = parsed.agg(F.count_if(good).alias("good"), F.count_if(~good).alias("rejected")).first()
@@ -347,8 +353,7 @@ def load_delimited(
     else:
         rows.write.parquet(good_dir)
     if rejected:
-        bad = _with_numbers(parsed.filter(~good).drop("values"), lines)
-        bad.select(*QUARANTINE_SCHEMA.fieldNames()).write.parquet(bad_dir)
+        number_rejects(parsed, lines).write.parquet(bad_dir)
     if target is not None:
         publish(spark, target, WrittenVersion(good_dir, loaded), schema)
     return LoadResult(loaded, rejected, max_errors, good_dir, bad_dir, target is not None)
