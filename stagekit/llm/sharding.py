@@ -1,27 +1,32 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents start in shards drawn from their ids. Round after round, documents with equal texts move
-to the shard where most of their group is, as far as that shard's quota allows; then documents
-without links move from full shards to those with room. A last few thousand of them are dealt out one
-by one, which makes sizes even in small tables too.
+Documents start in shards drawn from their ids. Groups of equal texts then move to the shard where most
+of each is, in a line that ends where the shard is full; those behind its end go to shards with room.
+Large groups and large documents are placed before all others, one by one. Documents without links then
+move from full shards to those with room. A last few thousand of them are dealt out one by one, which
+makes sizes even in small tables too.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from heapq import heapify, heapreplace
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stagekit.llm.common import unit_hash
 
-ROUNDS, EVENING_ROUNDS = 3, 3
+EVENING_ROUNDS = 3
 #: About so many documents of each shard are dealt out one by one at the end.
 LAST_DEALT = 200
 #: A group is kept whole up to this share of a shard; larger ones move in pieces of that size.
 PIECE = 0.25
-#: Documents that are numbered together within a shard.
+#: Groups above this share of a shard are placed one by one, and cut into parts of that size where needed.
+PART = 0.01
+#: Documents or groups that are numbered together within a shard.
 RUN = 20_000
 
 
@@ -39,32 +44,71 @@ def _by_shard(values: list[float], shard: Column) -> Column:
     return F.get(F.array(*map(F.lit, values)), shard)
 
 
-def _gather(placed: DataFrame, mean: float, turn: int) -> DataFrame:
-    """Move linked documents to the shard that holds most of their piece of a group, within quotas."""
+def _place_large(parts: list[Row], shards: int, mean: float) -> tuple[list[tuple[int, int]], list[float]]:
+    """The shard of each part of the large groups, and the bytes that each shard gets.
+
+    What must stay together goes first, largest first, each time into the emptiest shard. Groups above
+    PIECE, and those that fit nowhere as a whole, are dealt out in runs of parts that fill no shard
+    beyond the mean.
+    """
+    groups = defaultdict(list)
+    for part in sorted(parts, key=lambda r: r["piece"]):
+        groups[part["large"]].append((part["bytes"], part["piece"]))
+    units = []
+    for group, own in groups.items():
+        size = sum(n for n, _ in own)
+        units.append((size if size <= PIECE * mean else max(own)[0], group))
+    heap = [(0.0, k) for k in range(shards)]
+    found = []
+    for _, group in sorted(units, reverse=True):
+        left = groups[group]
+        while left:
+            load, shard = heap[0]
+            most = min(PIECE * mean, mean - load)
+            ends = list(accumulate(n for n, _ in left))
+            fit = max(1, sum(end <= most for end in ends))
+            found += [(piece, shard) for _, piece in left[:fit]]
+            heapreplace(heap, (load + ends[fit - 1], shard))
+            left = left[fit:]
+    return found, [load for load, _ in sorted(heap, key=lambda x: x[1])]
+
+
+def _place_small(wanted: DataFrame, room: list[float]) -> DataFrame:
+    """The shard (``target``) of each ``piece``: the wanted one, or one with room if that is full.
+
+    Pieces stand in line at their shard. Those beyond its room form one long line, which is laid along
+    the room that is left, so that each shard gets at most one piece too many.
+    """
+    runs = -(-wanted.count() // RUN) or 1
+    with_run = wanted.withColumn("run", F.pmod(F.xxhash64("piece", F.lit("run")), F.lit(runs)).cast("int"))
+    before = Window.partitionBy("target").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = with_run.groupBy("target", "run").agg(F.sum("bytes").alias("n"))
+    starts = starts.select("target", "run", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    ahead = Window.partitionBy("target", "run").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    lined = with_run.withColumn("ahead", F.coalesce(F.sum("bytes").over(ahead), F.lit(0))).join(starts, ["target", "run"])
+    lined = lined.select("piece", "bytes", "target", (F.col("start") + F.col("ahead")).alias("at")).checkpoint()
+    fits = F.col("at") + F.col("bytes") <= _by_shard(room, F.col("target"))
+    kept, over = [0] * len(room), [0] * len(room)
+    for r in lined.groupBy("target").agg(F.sum(F.when(fits, F.col("bytes")).otherwise(0)).alias("kept"), F.sum("bytes").alias("all")).collect():
+        kept[r["target"]], over[r["target"]] = r["kept"], r["all"] - r["kept"]
+    steps = list(accumulate(max(0.0, r - k) for r, k in zip(room, kept, strict=True)))
+    shift = [float(end - own - k) for end, own, k in zip(accumulate(over), over, kept, strict=True)]
+    place = F.col("at") + _by_shard(shift, F.col("target"))
+    other = F.least(F.size(F.filter(F.array(*map(F.lit, steps)), lambda s: s <= place)), F.lit(steps.index(steps[-1])))
+    return lined.select("piece", F.when(fits, F.col("target")).otherwise(other).alias("target"))
+
+
+def _gather(placed: DataFrame, shards: int, mean: float) -> DataFrame:
+    """Move linked documents so that their pieces are whole and no shard exceeds the mean."""
     linked = placed.where("linked")
-    shares = linked.groupBy("piece", "shard").agg(F.sum("size").alias("bytes"))
-    wanted = shares.groupBy("piece").agg(
-        F.max_by("shard", F.struct("bytes", F.xxhash64("piece", "shard"))).alias("target"),
-        F.sum("bytes").alias("bytes"),
-        F.max("bytes").alias("there"),
-    )
-    # Pieces that are whole already keep their place; the others share what each quota leaves.
-    loads = {
-        r["target"]: r
-        for r in wanted.groupBy("target")
-        .agg(F.sum(F.when(F.col("bytes") == F.col("there"), F.col("bytes")).otherwise(0)).alias("kept"), F.sum("bytes").alias("all"))
-        .collect()
-    }
-    if not loads:
-        return placed
-    rates = [0.0] * (max(loads) + 1)
-    for shard, load in loads.items():
-        coming = load["all"] - load["kept"]
-        rates[shard] = min(1.0, max(0.0, mean - load["kept"]) / coming) if coming else 1.0
-    chosen = wanted.where(unit_hash(F.col("piece"), F.lit(turn)) < _by_shard(rates, F.col("target")))
-    moves = chosen.where("bytes > there").select(F.col("piece").alias("moved"), "target")
-    joined = linked.join(moves, linked["piece"] == moves["moved"], "left")
-    moved = joined.withColumn("shard", F.coalesce("target", "shard")).drop("moved", "target")
+    shares = linked.groupBy("piece", "large", "shard").agg(F.sum("size").alias("bytes"))
+    wanted = shares.groupBy("piece", "large").agg(
+        F.max_by("shard", F.struct("bytes", F.xxhash64("piece", "shard"))).alias("target"), F.sum("bytes").alias("bytes")
+    ).checkpoint()
+    found, loads = _place_large(wanted.where("large is not null").collect(), shards, mean)
+    small = _place_small(wanted.where("large is null"), [mean - load for load in loads])
+    moves = small.unionAll(placed.sparkSession.createDataFrame(found, "piece long, target int"))
+    moved = linked.join(moves, "piece").withColumn("shard", F.col("target")).select(placed.columns)
     # Documents without links have no key to join on and would all meet in one task.
     return moved.unionByName(placed.where("not linked"))
 
@@ -115,8 +159,8 @@ def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
     """Place every row: (id, size, text_crc32, shard, slot).
 
     Sizes are the text's bytes plus 16, and come out nearly equal over shards. Rows with equal texts
-    are linked. A group larger than a quarter of a shard moves in pieces. ``slot`` numbers a shard's
-    rows from 0 without gaps. A null text is an empty one, so such rows form one group.
+    are linked. A group larger than a quarter of a shard is placed in pieces, and so is a smaller one
+    that no shard has room for. ``slot`` numbers a shard's rows from 0 without gaps. A null text is an empty one, so such rows form one group.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
@@ -127,19 +171,20 @@ def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
     ).checkpoint()
     total = rows.agg(F.sum("size")).first()[0] or 0
     mean = total / shards
-    groups = rows.groupBy("same").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).where("n > 1")
-    groups = groups.select(F.col("same").alias("group"), F.ceil(F.col("bytes") / (PIECE * mean or 1.0)).alias("pieces"))
-    piece = F.xxhash64("same", F.pmod(F.xxhash64("id", F.lit("piece")), "pieces"))
+    groups = rows.groupBy("same").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"))
+    parts = F.ceil(F.col("bytes") / (PART * mean or 1.0))
+    groups = groups.select(F.col("same").alias("group"), "n", parts.alias("parts")).where("n > 1 or parts > 1")
+    part = F.pmod(F.xxhash64("id", F.lit("piece")), "parts")
     placed = (
         rows.join(groups, rows["same"] == groups["group"], "left")
         .withColumn("linked", F.col("group").isNotNull())
-        .withColumn("piece", F.when(F.col("linked"), piece))
+        .withColumn("piece", F.when(F.col("linked"), F.xxhash64("same", part)))
+        .withColumn("large", F.when(F.col("parts") > 1, F.col("group")))
         .withColumn("shard", F.pmod(F.xxhash64("id", F.lit("shard")), F.lit(shards)).cast("int"))
-        .select("id", "size", "text_crc32", "linked", "piece", "shard")
+        .select("id", "size", "text_crc32", "linked", "piece", "large", "shard")
         .checkpoint()
     )
-    for turn in range(ROUNDS):
-        placed = _gather(placed, mean, turn).checkpoint()
+    placed = _gather(placed, shards, mean).checkpoint()
     for turn in range(EVENING_ROUNDS):
         placed = _even_out(placed, *_loads(placed, shards), turn).checkpoint()
     placed = _deal_last(placed, _loads(placed, shards)[0]).checkpoint()
