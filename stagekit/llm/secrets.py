@@ -1,15 +1,15 @@
 """Find credentials in texts: fixed patterns, and random strings told apart by Markov models.
 
 The fixed patterns catch assignments (``password=...``), access keys and long hexadecimal strings.
-Other long tokens are scored by two character Markov models, one of random strings and one of
-ordinary words, identifiers and numbers; a token whose log-likelihood ratio favours random strings
-by enough is reported too. Everything runs as Spark expressions.
+All other text is scored by two character Markov models, one of random strings and one of ordinary
+words, identifiers and numbers; each stretch of a token whose log-likelihood ratio favours random
+strings by enough is reported too. Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import log2
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ ASSIGN = (
 )
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
-TOKEN = "[A-Za-z0-9+/_=-]{20,}"
+TOKEN = "[A-Za-z0-9+/_=-]"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 #: Matches that are placed together; keeps the work on a text with very many matches low.
 BLOCK = 512
@@ -68,18 +68,61 @@ def train_ratios(labelled: DataFrame) -> list[int]:
     return [round(100 * (bits(True, a, b) - bits(False, a, b))) for a in ALPHABET for b in ALPHABET]
 
 
-def randomness(token: Column, ratios: list[int]) -> Column:
-    """Bits by which the random model explains ``token`` better; other characters count nothing."""
+def _gain(ratios: list[int]) -> Callable[[Column, Column], Column]:
+    """Ratio of a character after the one at place ``last`` of ALPHABET; others count nothing."""
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<int>")
-    start = F.struct(F.lit(0).alias("last"), F.lit(0).alias("sum"))
+    return lambda last, here: F.when((last > 0) & (here > 0), F.get(table, (last - 1) * len(ALPHABET) + here - 1)).otherwise(0)
+
+
+def randomness(token: Column, ratios: list[int]) -> Column:
+    """Bits by which the random model explains the best stretch of ``token`` better."""
+    gain = _gain(ratios)
+    start = F.struct(F.lit(0).alias("last"), F.lit(0).alias("sum"), F.lit(0).alias("best"))
+
+    def step(state: Column, char: Column) -> Column:
+        here = F.instr(F.lit(ALPHABET), char)
+        total = F.greatest(state["sum"] + gain(state["last"], here), F.lit(0))
+        return F.struct(here.alias("last"), total.alias("sum"), F.greatest(state["best"], state["sum"]).alias("best"))
+
+    return F.aggregate(F.split(token, ""), start, step, lambda state: F.greatest(state["best"], state["sum"]) / 100.0)
+
+
+def random_stretches(token: Column, ratios: list[int], least_bits: float) -> Column:
+    """All stretches of ``token`` that score ``least_bits``, as (start, end) in order.
+
+    A stretch ends where the characters after its best end speak against it by as many bits, or by
+    all it had. It is widened to whole runs of letters and digits, so that no end of a secret stays.
+    """
+    gain, least = _gain(ratios), 100 * least_bits
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    zeros = [F.lit(0).alias(n) for n in ("last", "at", "sum", "start", "best", "end")]
+
+    def add(state: Column) -> Column:
+        own = F.array(F.struct(state["start"].alias("start"), state["end"].alias("end")))
+        return F.when(state["best"] >= least, F.concat(state["spans"], own)).otherwise(state["spans"])
 
     def step(state: Column, char: Column) -> Column:
+        def move(x: Column) -> Column:
+            over = (x["sum"] <= 0) | (x["sum"] <= state["best"] - least)
+            better = ~over & (x["sum"] > state["best"])
+            return F.struct(
+                x["here"].alias("last"), (state["at"] + 1).alias("at"), F.when(over, 0).otherwise(x["sum"]).alias("sum"),
+                F.when(over, state["at"]).otherwise(state["start"]).alias("start"),
+                F.when(over, 0).when(better, x["sum"]).otherwise(state["best"]).alias("best"),
+                F.when(better, state["at"] + 1).otherwise(state["end"]).alias("end"),
+                F.when(over, add(state)).otherwise(state["spans"]).alias("spans"),
+            )
+
         here = F.instr(F.lit(ALPHABET), char)
-        known = (state["last"] > 0) & (here > 0)
-        pair = F.get(table, (state["last"] - 1) * len(ALPHABET) + here - 1)
-        return F.struct(here.alias("last"), (state["sum"] + F.when(known, pair).otherwise(0)).alias("sum"))
+        return _let(F.struct(here.alias("here"), (state["sum"] + gain(state["last"], here)).alias("sum")), move)
+
+    def widen(s: Column) -> Column:
+        before = F.regexp_extract(F.reverse(F.substring(token, F.lit(1), s["start"])), "^[A-Za-z0-9]*", 0)
+        after = F.regexp_extract(F.substring(token, s["end"] + 1, F.length(token)), "^[A-Za-z0-9]*", 0)
+        return F.struct((s["start"] - F.length(before)).alias("start"), (s["end"] + F.length(after)).alias("end"))
 
-    return F.aggregate(F.split(token, ""), start, step, lambda state: state["sum"] / 100.0)
+    found = F.aggregate(F.split(token, ""), F.struct(*zeros, none.alias("spans")), step, add)
+    return F.array_distinct(F.transform(found, widen))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -135,14 +178,14 @@ def find_secrets(docs: DataFrame, ratios: list[int], text_col: str = "text", out
     """Add ``out``: each text's secrets as an array of (start, rank, end), ordered.
 
     ``rank`` indexes KINDS; positions count code points and ``end`` is exclusive. Matches of a
-    fixed pattern never overlap others of that pattern. ``random`` spans are long tokens that no
-    fixed pattern touches and that score at least ``least_bits``. A null text has no secrets. All
-    columns of ``docs`` stay; ``out`` must not be one of them.
+    fixed pattern never overlap others of that pattern. ``random`` spans are stretches of what the
+    fixed patterns leave that score at least ``least_bits``. A null text has no secrets. All columns
+    of ``docs`` stay; ``out`` must not be one of them.
     """
     names = []
     text = fresh_name(docs, "secret_text")
     found = docs.withColumn(text, F.coalesce(F.col(text_col), F.lit("")))
-    for kind, pattern in zip(KINDS, [ASSIGN, ACCESS, HEX, TOKEN], strict=True):
+    for kind, pattern in zip(KINDS, [ASSIGN, ACCESS, HEX], strict=False):
         names.append(fresh_name(found, f"secret_{kind}"))
         found = _located(found, text, pattern, names[-1])
 
@@ -151,26 +194,22 @@ def find_secrets(docs: DataFrame, ratios: list[int], text_col: str = "text", out
 
     long_enough = F.filter(names[0], lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6)
     base = F.concat(ranked(long_enough, 0), ranked(F.col(names[1]), 1), ranked(F.col(names[2]), 2))
-    found = found.withColumn(names[0], base)
-
-    def touches(assigned: Column, s: Column) -> Column:
-        """Whether a token overlaps an assignment; only blocks that reach it are searched."""
-        return F.exists(
-            assigned,
-            lambda b: (F.get(b, F.lit(0))["start"] < s["end"]) & (s["start"] < F.element_at(b, -1)["end"])
-            & F.exists(b, lambda a: (a["start"] < s["end"]) & (s["start"] < a["end"])),
-        )
-
-    # Access keys and hexadecimal strings always lie within one token, so its text shows them.
-    likely = _let(
-        _blocks(F.filter(names[0], lambda s: s["rank"] == 0)),
-        lambda assigned: F.filter(
-            names[3],
-            lambda s: ~s["found"].rlike(f"{ACCESS}|{HEX}") & ~touches(assigned, s)
-            & (randomness(s["found"], ratios) >= least_bits),
-        ),
-    )
-    return found.withColumn(out, F.array_sort(F.concat(names[0], ranked(likely, 3)))).drop(text, *names)
+    found = found.withColumn(names[0], F.array_sort(base))
+    # Shorter tokens cannot reach the threshold, whatever their characters.
+    token = f"{TOKEN}{{{max(2, ceil(100 * least_bits / max(1, *ratios)) + 1)},}}"
+    found = found.withColumn(text, mask_secrets(F.col(text), F.col(names[0]), keep_length=True))
+    scored = F.exists(F.regexp_extract_all(text, F.lit(token), F.lit(0)), lambda t: randomness(t, ratios) >= least_bits)
+    names += [fresh_name(found, "secret_rest"), fresh_name(found, "secret_random")]
+    # Few texts have such tokens; only those are searched for their places.
+    found = _located(found.withColumn(names[3], F.when(scored, F.col(text)).otherwise("")), names[3], token, names[4])
+
+    def placed(s: Column) -> Column:
+        stretches = random_stretches(s["found"], ratios, least_bits)
+        return F.transform(stretches, lambda x: F.struct((s["start"] + x["start"]).alias("start"), (s["start"] + x["end"]).alias("end")))
+
+    likely = F.filter(names[4], lambda s: randomness(s["found"], ratios) >= least_bits)
+    random = ranked(F.flatten(F.transform(likely, placed)), KINDS.index("random"))
+    return found.withColumn(out, F.array_sort(F.concat(names[0], random))).drop(text, *names)
 
 
 def spans_text(spans: Column) -> Column:
@@ -181,8 +220,11 @@ def spans_text(spans: Column) -> Column:
     )
 
 
-def mask_secrets(text: Column, spans: Column) -> Column:
-    """The text with every span, or run of overlapping spans, replaced by MASK."""
+def mask_secrets(text: Column, spans: Column, keep_length: bool = False) -> Column:
+    """The text with every span, or run of overlapping spans, replaced by MASK.
+
+    With ``keep_length``, spaces replace each character instead.
+    """
 
     def hide(block: Column, own: Column) -> Column:
         """The part of the text from ``own.begin`` to the last end in a block."""
@@ -190,7 +232,11 @@ def mask_secrets(text: Column, spans: Column) -> Column:
         def step(state: Column, s: Column) -> Column:
             between = F.substring(own["text"], state["at"] - own["begin"] + 1, s["start"] - state["at"])
             apart = (s["start"] > state["at"]) | (s["start"] == 0)
-            parts = F.when(apart, F.concat(state["parts"], F.array(between, F.lit(MASK)))).otherwise(state["parts"])
+            if keep_length:
+                blank = F.repeat(F.lit(" "), s["end"] - F.greatest(state["at"], s["start"]))
+                parts = F.concat(state["parts"], F.array(between, blank))
+            else:
+                parts = F.when(apart, F.concat(state["parts"], F.array(between, F.lit(MASK)))).otherwise(state["parts"])
             return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.alias("parts"))
 
         start = F.struct(own["begin"].alias("at"), F.array().cast("array<string>").alias("parts"))
