@@ -225,12 +225,17 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      most_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Of rows that repeat an id one stays. Rows without an id all stay.
+    Different texts that share an id are judged apart. Rows without an id all stay.
     """
-    prints = docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle).alias("print")).checkpoint()
-    groups = near_duplicate_groups(prints, most_bits)
-    name, turn = fresh_name(docs, "copy_of"), fresh_name(docs, "copy_turn")
-    copies = groups.where(F.col("id") != F.col("group")).select(F.col("id").alias(name)).distinct()
-    first = F.row_number().over(Window.partitionBy(id_col).orderBy(id_col))
-    left = docs.join(copies, docs[id_col] == copies[name], "left_anti")
+    same = F.xxhash64(text_col)
+    prints = docs.select(F.col(id_col).alias("id"), same.alias("same"), simhash(F.col(text_col), shingle).alias("print")).checkpoint()
+    # Ids may repeat, so groups are named by fingerprints; each keeps its first document.
+    own = prints.where("id is not null").groupBy("print").agg(F.min(F.struct("id", "same")).alias("first")).checkpoint()
+    groups = near_duplicate_groups(own.select(F.col("print").alias("id"), "print", "first"), most_bits)
+    kept = groups.groupBy("group").agg(F.min("first").alias("first")).select("first.*")
+    name, text, turn = fresh_name(docs, "copy_of"), fresh_name(docs, "copy_text"), fresh_name(docs, "copy_turn")
+    copies = prints.where("id is not null").select("id", "same").distinct().join(kept, ["id", "same"], "left_anti")
+    copies = copies.select(F.col("id").alias(name), F.col("same").alias(text))
+    left = docs.join(copies, (docs[id_col] == copies[name]) & (same == copies[text]), "left_anti")
+    first = F.row_number().over(Window.partitionBy(id_col, same).orderBy(id_col))
     return left.withColumn(turn, first).where((F.col(turn) == 1) | F.col(id_col).isNull()).drop(turn)
