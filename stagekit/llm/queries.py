@@ -26,12 +26,24 @@ from stagekit.session import read_table
 
 #: Tokens that a training example may have.
 TOKEN_LIMIT = 1024
+#: Words that name such a site when they stand alone in its host, by category.
+BLOCKED_HOST_WORDS = {
+    "gambling": "casino casinos gambling betting bets bet365 1xbet sportsbet sportsbook bookmaker bookmakers poker "
+    "slots slot roulette blackjack baccarat jackpot bingo lotto togel",
+    "pharmacy": "pills pill viagra cialis levitra sildenafil tadalafil tramadol xanax meds cheapmeds rx "
+    "onlinepharmacy canadianpharmacy",
+    "adult": "porn porno porntube pornhub xvideos xnxx xhamster xxx sex sexcam sexcams nude nudes hentai milf "
+    "escort escorts camgirls webcamsex",
+    "advertising": "ad ads adserver adservers adservice adserving adclick adtrack adtracker adtracking advertising "
+    "tracking clicktrack clicktracker popads popunder popup doubleclick googlesyndication adnxs spam",
+    "malware": "malware phishing spyware adware ransomware botnet warez keygen keygens cracks",
+}
 URL_RULES = [
     host_rule("net/", "block"),
     host_rule("example.net/en/", "allow"),
     host_rule("example.com/de/", "block"),
     host_rule("org/fr/", "allow"),
-    *[host_token_rule(t, "block") for t in ("spam", "casino", "porn", "malware", "phishing")],
+    *[host_token_rule(word, "block") for words in BLOCKED_HOST_WORDS.values() for word in words.split()],
 ]
 
 

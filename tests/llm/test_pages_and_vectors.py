@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from stagekit.llm.onebit import nearest_by_product
+from stagekit.llm.queries import URL_RULES
 from stagekit.llm.urls import host_rule, host_token_rule, judge_urls
 
 RULES = [host_rule("net/", "block"), host_rule("example.net/en/", "allow"), host_rule("a.org/x", "block"), host_token_rule("spam", "block")]
@@ -32,6 +33,15 @@ def test_urls(spark):
     assert judge_urls(pages.where("false"), "url", RULES).count() == 0
 
 
+def test_hosts_of_unwanted_categories_are_blocked(spark):
+    # Made-up hosts.
+    blocked = ["best-betting.org", "cheap-pills.org", "ads.a.org", "tracking.a.org", "xxx-films.org", "warez.a.org", "spam.a.org"]
+    allowed = ["alphabet.org", "pillsbury.org", "adsorption.org", "essex.org", "news.org/betting/pills"]
+    pages = spark.createDataFrame([(f"http://{h}",) for h in blocked + allowed], "url string")
+    got = {r["url"][7:]: r["judged"]["verdict"] for r in judge_urls(pages, "url", URL_RULES).collect()}
+    assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((1500, 48)) * rng.uniform(0.5, 2, (1500, 1))
