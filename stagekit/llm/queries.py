@@ -1,7 +1,7 @@
 """Ready-made corpus jobs: each takes (spark, data_dir) and returns one row per input row.
 
-``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang, source), ``pages`` (page_id,
-url) and ``embeddings`` (vec_id, embedding).
+``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality,
+toxic), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagekit.llm.common import held_out
+from stagekit.llm.filter_audit import audit_filters, repeats_earlier
 from stagekit.llm.imatch import build_lexicon, compare_edits
 from stagekit.llm.languages import identify_language, learn_languages
 from stagekit.llm.mixing import mix_sources
@@ -148,3 +149,27 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove in each language, for all orders of the filters.
+
+    A: under 200 words; B: under half of the words are distinct; C: over 3% capitals; D: holds a character
+    of markup; E: the text of a document with a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"))
+    docs = docs.withColumn("words", F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
+    capitals = F.length("text") - F.length(F.regexp_replace("text", "[A-Z]+", ""))
+    judged = docs.select(
+        "doc_id", "part", F.unhex(F.sha2("text", 256)).alias("same"),
+        (F.size("words") < 200).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 50 * F.size("words")).alias("B"),
+        (100 * capitals > 3 * F.length("text")).alias("C"),
+        F.col("text").rlike("[#$%&*|]").alias("D"),
+    ).checkpoint()
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    marked = repeats_earlier(judged, "doc_id", "same", "E").join(labels, "doc_id", "left")
+    return audit_filters(marked, ["A", "B", "C", "D", "E"], "part", ["good", "toxic"])
