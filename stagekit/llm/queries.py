@@ -1,7 +1,7 @@
 """Ready-made corpus jobs: each takes (spark, data_dir) and returns one row per input row.
 
 ``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality,
-toxic), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding).
+toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagekit.llm.common import held_out
+from stagekit.llm.extraction import learn_pages, main_text, training_pages
 from stagekit.llm.filter_audit import audit_filters, repeats_earlier
 from stagekit.llm.imatch import build_lexicon, compare_edits
 from stagekit.llm.languages import identify_language, learn_languages
@@ -173,3 +174,10 @@ def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     marked = repeats_earlier(judged, "doc_id", "same", "E").join(labels, "doc_id", "left")
     return audit_filters(marked, ["A", "B", "C", "D", "E"], "part", ["good", "toxic"])
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what surrounds it."""
+    model = learn_pages(training_pages(spark))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", main_text(F.col("html"), model).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
