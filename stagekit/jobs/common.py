@@ -19,6 +19,9 @@ PREFERENCES_DATE_FIELDS = ("created_on", "modified_on")
 PREFERENCES_KEY = ("user_preference_id",)
 PREFERENCES_TARGET = "stg_user_preferences"
 PREFERENCES_HISTORY = "hist_user_preferences"
+PREFERENCES_VERSIONS = "versioned_user_preferences"
+# How late a changed row may reach the source.
+LATE_ROWS = dt.timedelta(days=7)
 
 CATALOG_TABLE = "source_columns"
 

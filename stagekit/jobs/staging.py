@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagekit.context import RunContext
 from stagekit.jobs.common import (
+    LATE_ROWS,
     NIGHTLY,
     PREFERENCES_DATE_FIELDS,
     PREFERENCES_FROM_DATE,
     PREFERENCES_HISTORY,
     PREFERENCES_KEY,
     PREFERENCES_TARGET,
+    PREFERENCES_VERSIONS,
     catalog,
     descriptors,
 )
@@ -31,12 +34,14 @@ from stagekit.sources.tables import (
     replace_table,
     table_exists,
 )
+from stagekit.sources.versions import VersionedTable
 from stagekit.sqljobs import run_job
 from stagekit.staging import TableLoad, stage_many, stage_table
 from stagekit.staging.history import stage_with_history
 from stagekit.staging.repair import repair_table
+from stagekit.staging.versioned import since_last_load, stage_version
 
-# Orders staged in two runs: everything before 1999 first, then orders changed after the bound.
+# Orders staged in two runs: everything undated or before 1999 first, then orders changed after the bound.
 ORDERS_SEED_BEFORE = "1999-01-01 00:00:00"
 ORDERS_FROM_DATE = dt.datetime(1998, 1, 1, 0, 0, 45)
 
@@ -64,13 +69,14 @@ select * from preference_usage"""
 def incremental_orders_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed an orders target as run 1, upsert changed orders as run 2, count rows per run id.
 
-    Run 1 loads orders dated before 1999 into an empty target. Run 2 extracts orders dated after
+    Run 1 loads all orders but those dated 1999 or later into an empty target. Run 2 extracts orders dated after
     1998-01-01 00:00:45 floored to the minute and upserts them on o_orderkey. The two counts add up
     to the source count, so run 2's reconciliation of whole source against whole target passes.
     """
     orders = read_table(spark, data_dir, "orders")
     target = "stg_orders"
-    seed = orders.filter(F.col("o_orderdate") < F.lit(ORDERS_SEED_BEFORE).cast("timestamp_ntz"))
+    ordered = F.col("o_orderdate")
+    seed = orders.filter(ordered.isNull() | (ordered < F.lit(ORDERS_SEED_BEFORE).cast("timestamp_ntz")))
     run1 = RunContext(NIGHTLY.start, 1, None)
     run2 = RunContext(NIGHTLY.start, 2, None)
     stage_table(spark, TableLoad(seed, target, src_name="orders"), run1)
@@ -90,10 +96,12 @@ def incremental_orders_run_counts(spark: SparkSession, data_dir: str) -> DataFra
     return published.groupBy("etl_run_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def preferences_load(spark: SparkSession, data_dir: str, **options) -> TableLoad:
+def preferences_load(
+    spark: SparkSession, data_dir: str, *, source: DataFrame | None = None, target: str = PREFERENCES_TARGET, **options
+) -> TableLoad:
     return TableLoad(
-        read_table(spark, data_dir, "user_preferences"),
-        PREFERENCES_TARGET,
+        source or read_table(spark, data_dir, "user_preferences"),
+        target,
         descriptors=descriptors(spark, data_dir, "user_preferences"),
         src_name="user_preferences",
         **options,
@@ -120,6 +128,28 @@ def stage_incremental_user_preferences(spark: SparkSession, data_dir: str) -> Da
     return published
 
 
+def stage_incremental_as_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incremental preference load into a target that keeps versions: only the batch is written."""
+    load = preferences_load(
+        spark,
+        data_dir,
+        target=PREFERENCES_VERSIONS,
+        incremental=True,
+        key_fields=PREFERENCES_KEY,
+        date_fields=PREFERENCES_DATE_FIELDS,
+        from_date=PREFERENCES_FROM_DATE,
+    )
+    return stage_version(spark, load, NIGHTLY)[0]
+
+
+def stage_from_progress(spark: SparkSession, data_dir: str, source: DataFrame, context: RunContext) -> DataFrame:
+    """Load what reached ``source``, the preferences, since the last load; rows may be a week late."""
+    load = preferences_load(
+        spark, data_dir, source=source, target=PREFERENCES_VERSIONS, key_fields=PREFERENCES_KEY, date_fields=PREFERENCES_DATE_FIELDS
+    )
+    return stage_version(spark, since_last_load(spark, load, LATE_ROWS), context)[0]
+
+
 def stage_incremental_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental preference load, keeping replaced rows of the types that maintain history."""
     load = preferences_load(
@@ -166,7 +196,19 @@ def stage_full_reconcile_failure(spark: SparkSession, data_dir: str) -> DataFram
     raise RuntimeError("the filtered snapshot load was expected to fail reconciliation")
 
 
-def _conformed_batch(spark: SparkSession, data_dir: str, rows) -> DataFrame:
+def version_run_counts(table: VersionedTable) -> DataFrame:
+    """Rows of each published version by the run that wrote them: (version, is_current, etl_run_id, rows)."""
+    counts = [
+        table.read(v).groupBy("etl_run_id").agg(F.count("*").alias("rows")).select(
+            F.lit(v.number).alias("version"), F.lit(v == table.current).alias("is_current"), "etl_run_id", "rows"
+        )
+        for v in table.versions()
+    ]
+    return reduce(DataFrame.unionAll, counts)
+
+
+def conformed_batch(spark: SparkSession, data_dir: str, rows: Column) -> DataFrame:
+    """The staged form of the preferences for which the condition ``rows`` holds."""
     cols = select_columns(descriptors(spark, data_dir, "user_preferences"))
     prefs = read_table(spark, data_dir, "user_preferences").filter(rows)
     return add_audit_columns(conform(prefs, cols), NIGHTLY)
@@ -175,13 +217,13 @@ def _conformed_batch(spark: SparkSession, data_dir: str, rows) -> DataFrame:
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """User 1's conformed preferences upserted into the target on (id, type id)."""
     target = read_table(spark, data_dir, "staged_user_preferences")
-    batch = _conformed_batch(spark, data_dir, F.col("user_id") == 1)
+    batch = conformed_batch(spark, data_dir, F.col("user_id") == 1)
     return upsert(target, batch, ["user_preference_id", "user_preference_type_id"])
 
 
 def replace_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target replaced by the conformed inactive preferences; returns the new contents."""
-    batch = _conformed_batch(spark, data_dir, F.col("is_active") == F.lit(False))
+    batch = conformed_batch(spark, data_dir, F.col("is_active") == F.lit(False))
     replaced, _ = replace_table(spark, PREFERENCES_TARGET, batch)
     return replaced
 
@@ -300,7 +342,7 @@ def stage_many_stops_at_failure(spark: SparkSession, data_dir: str) -> DataFrame
 
 ORDERS_RUN_COUNTS_SQL = """
 with seeded as (select o_orderkey, 1 as etl_run_id from orders
-                where o_orderdate < timestamp '1999-01-01 00:00:00'),
+                where o_orderdate is null or o_orderdate < timestamp '1999-01-01 00:00:00'),
 batch as (select o_orderkey, 2 as etl_run_id from orders
           where o_orderdate > timestamp '1998-01-01 00:00:00')
 select cast(etl_run_id as bigint) as etl_run_id, count(*) as rows from (

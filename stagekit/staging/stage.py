@@ -87,11 +87,27 @@ class StageReport:
         }
 
 
-def _columns(load: TableLoad) -> list[TargetColumn]:
+def load_columns(load: TableLoad) -> list[TargetColumn]:
     descriptors = load.descriptors or descriptors_from_schema(load.source.schema)
     return select_columns(descriptors, load.selectors)
 
 
+def check_keys(load: TableLoad, columns: Sequence[TargetColumn]) -> None:
+    """Raise ``MissingKeys`` unless the load has keys and all are target columns."""
+    if not load.key_fields:
+        raise MissingKeys("an incremental load needs key fields")
+    names = [tc.name.lower() for tc in columns]
+    absent = [k for k in load.key_fields if k.lower() not in names]
+    if absent:
+        raise MissingKeys(f"key fields {absent} are not target columns")
+
+
+def extract_batch(load: TableLoad, columns: Sequence[TargetColumn], context: RunContext) -> DataFrame:
+    """The changed source rows in the target's columns, with the run's audit columns."""
+    changed = filter_changed_rows(load.source, load.from_date, load.date_fields)
+    return add_audit_columns(conform(changed, columns, limit_unit=load.limit_unit), context)
+
+
 def prepare_load(spark: SparkSession, load: TableLoad, context: RunContext) -> StageReport:
     """Everything up to publishing: validate, count, extract, write a new version, reconcile.
 
@@ -100,21 +116,15 @@ def prepare_load(spark: SparkSession, load: TableLoad, context: RunContext) -> S
     raises ``ReconciliationError`` after removing its own unpublished version when the new version
     is short of the source by more than the threshold.
     """
-    columns = _columns(load)
+    columns = load_columns(load)
     schema = target_schema(columns)
-    names = [tc.name.lower() for tc in columns]
     if load.incremental:
-        if not load.key_fields:
-            raise MissingKeys("an incremental load needs key fields")
-        absent = [k for k in load.key_fields if k.lower() not in names]
-        if absent:
-            raise MissingKeys(f"key fields {absent} are not target columns")
+        check_keys(load, columns)
         if clone_table(spark, load.target, schema, incremental=True) is False:
             check_columns(schema, spark.table(load.target).schema, raise_on_mismatch=True)
 
     written = None
-    batch = filter_changed_rows(load.source, load.from_date, load.date_fields)
-    batch = add_audit_columns(conform(batch, columns, limit_unit=load.limit_unit), context)
+    batch = extract_batch(load, columns, context)
     if load.incremental:
         current = spark.table(load.target)
         schema = current.schema
@@ -130,16 +140,29 @@ def prepare_load(spark: SparkSession, load: TableLoad, context: RunContext) -> S
     report = StageReport(
         load.src_name or load.target, load.target, result, version, columns=columns
     )
+    pass_or_discard(spark, report)
+    report.schema, report.batch = schema, written
+    return report
+
+
+def pass_or_discard(spark: SparkSession, report: StageReport) -> None:
+    """Log the counts; where they don't reconcile, discard what the load wrote and raise."""
+    result = report.reconciliation
     LOG.info(
         "reconciled %s -> %s: src_cnt=%d tgt_cnt=%d diff=%d pct_diff=%s passed=%s",
         report.src_table, report.tgt_table, result.src_cnt, result.tgt_cnt, result.diff,
         result.pct_diff, result.passed,
     )
     if not result.passed:
-        delete_own_dir(spark, version.location)
+        discard_load(spark, report)
         raise ReconciliationError(result)
-    report.schema, report.batch = schema, written
-    return report
+
+
+def discard_load(spark: SparkSession, report: StageReport) -> None:
+    """Remove what a prepared load of this run wrote, so that nothing of it remains."""
+    if report.published:
+        raise ValueError(f"{report.tgt_table} was published and can't be discarded")
+    delete_own_dir(spark, report.version.location)
 
 
 def publish_load(spark: SparkSession, report: StageReport) -> DataFrame:

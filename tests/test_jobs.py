@@ -9,7 +9,6 @@ import duckdb
 import pytest
 
 from stagekit.jobs import columns, files, reports, sql, staging, streams
-from stagekit.operators.quality import ReconciliationError
 from stagekit.sources.tables import register_table
 from stagekit.sqljobs import expand_placeholders, resolve_params
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -80,11 +79,6 @@ def existing_targets(spark, sf001, request):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_job_matches_reference_sql(spark, request, folder, job, reference):
     data_dir = request.getfixturevalue(folder)
-    if folder == "odd" and job is staging.incremental_orders_run_counts:
-        # Orders with a NULL date fall in neither run, so the whole-source check must fail.
-        with pytest.raises(ReconciliationError):
-            job(spark, data_dir)
-        return
     assert_same_rows(job(spark, data_dir), reference, data_dir, json_cols=("roles",))
 
 

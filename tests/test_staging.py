@@ -11,7 +11,11 @@ from stagekit.operators.merge import MissingKeys
 from stagekit.operators.quality import ReconciliationError
 from stagekit.plans.catalog import SourceTableNotFound, source_descriptors
 from stagekit.sources.tables import read_current, table_exists
+from stagekit.sources.versions import VersionedTable
+from stagekit.session import path_exists
 from stagekit.staging import TableLoad, prepare_load, stage_many, stage_table
+from stagekit.staging.stage import discard_load
+from stagekit.staging.versioned import prepare_version, since_last_load, stage_version
 
 CTX = RunContext.at(dt.datetime(2027, 1, 5, 3, 0, 0), "T")
 
@@ -58,8 +62,10 @@ def test_incremental_load_upserts_and_needs_keys(spark):
 def test_a_stopped_load_is_invisible(spark):
     src = _source(spark)
     stage_table(spark, TableLoad(src.limit(10), "stg_stop", threshold=1.0), CTX)
-    prepare_load(spark, TableLoad(src, "stg_stop"), CTX)
+    stopped = prepare_load(spark, TableLoad(src, "stg_stop"), CTX)
     assert read_current(spark, "stg_stop").count() == 10
+    discard_load(spark, stopped)
+    assert not path_exists(spark, stopped.version.location)
 
 
 def test_stage_many_stops_at_the_first_failure(spark):
@@ -79,3 +85,27 @@ def test_stage_many_stops_at_the_first_failure(spark):
     assert len(err.value.reports) == 1
     assert table_exists(spark, "stg_many_1") and not table_exists(spark, "stg_many_3")
     assert read_current(spark, "stg_many_1").columns[0] == "id"
+
+
+def test_stored_progress_neither_skips_nor_repeats_rows(spark):
+    """Loads are stopped before publishing, and rows arrive two days late."""
+    src = _source(spark)
+    late = src.where("id % 10 = 0")
+    target = "stg_progress"
+
+    def load(day: int):
+        seen = src.where(f"id <= {day} and id % 10 != 0").union(late.where(f"id <= {day - 2}"))
+        options = {"key_fields": ["id"], "date_fields": ["changed"], "threshold": 0.0}
+        return since_last_load(spark, TableLoad(seen, target, **options), dt.timedelta(days=3))
+
+    for run, day in enumerate((30, 51, 52, 90, 100), 1):
+        context = RunContext(dt.datetime(2020, 1, 1) + dt.timedelta(days=day), run)
+        prepare_version(spark, load(day), context)
+        rows, report = stage_version(spark, load(day), context)
+        assert sorted(r["id"] for r in rows.collect()) == [k for k in range(1, day + 1) if k % 10 or k <= day - 2]
+    assert report.reconciliation.diff == 0 and len(VersionedTable(spark, target).unpublished()) == 5
+    before = VersionedTable(spark, target).current
+    with pytest.raises(ReconciliationError):
+        stage_version(spark, TableLoad(src, target, date_fields=["changed"], from_date=dt.datetime(2020, 3, 1)), CTX)
+    assert VersionedTable(spark, target).current == before
+    spark.sql(f"DROP VIEW {target}")
