@@ -10,8 +10,9 @@ from stagekit.jobs.common import (
     PREFERENCES_FROM_DATE,
     descriptors,
 )
-from stagekit.jobs.sqltext import conformed_preferences_sql
+from stagekit.jobs.sqltext import PREFERENCE_COLUMNS, conformed_preferences_sql
 from stagekit.operators.compare import compare_by_key, missed_late_rows as late_rows
+from stagekit.operators.contents import differing_keys
 from stagekit.operators.profiles import distinct_profile, repeated_keys, rows_by_run, text_profile
 from stagekit.operators.quality import reconcile_frames, table_counts
 from stagekit.plans.columns import AUDIT_COLUMNS, conform, select_columns
@@ -42,6 +43,16 @@ def duplicate_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys(_staged(spark, data_dir), "user_preference_id")
 
 
+def reconcile_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each preference key whose rows differ between source and target, and the columns that do.
+
+    The target passes only if there is none.
+    """
+    columns = select_columns(descriptors(spark, data_dir, "user_preferences"))
+    source = conform(read_table(spark, data_dir, "user_preferences"), columns)
+    return differing_keys(source, _staged(spark, data_dir), "user_preference_id")
+
+
 def missed_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows the target lacks that an incremental load from 2026-10-31 can never bring."""
     source = read_table(spark, data_dir, "user_preferences")
@@ -169,6 +180,19 @@ from sk full join tk on sk.user_preference_id = tk.user_preference_id
 left join both_rows b on b.user_preference_id = coalesce(sk.user_preference_id, tk.user_preference_id)
 """
 
+DIFFERING_KEYS_SQL = f"""
+with rows as (select *, true as s from ({conformed_preferences_sql()})
+  union all select {", ".join(PREFERENCE_COLUMNS)}, false from staged_user_preferences),
+keys as (select user_preference_id, count(*) filter (s) as source_rows, count(*) filter (not s) as target_rows,
+  list(row({", ".join(PREFERENCE_COLUMNS)}) order by {", ".join(PREFERENCE_COLUMNS)}) filter (s) as a,
+  list(row({", ".join(PREFERENCE_COLUMNS)}) order by {", ".join(PREFERENCE_COLUMNS)}) filter (not s) as b,
+  list_filter([{", ".join(
+      f"case when list({c} order by {c}) filter (s) is distinct from list({c} order by {c}) filter (not s) then '{c}' end"
+      for c in PREFERENCE_COLUMNS)}], lambda c: c is not null) as changed_columns
+  from rows group by 1)
+select user_preference_id, source_rows, target_rows, changed_columns from keys where a is distinct from b
+"""
+
 TABLE_COUNTS_SQL = " union all ".join(
     f"select '{t}' as table_name, count(*) as rows from {t}" for t in COUNTED_TABLES
 )

@@ -3,6 +3,13 @@
 from __future__ import annotations
 
 
+# The columns of user_preferences in order.
+PREFERENCE_COLUMNS = (
+    "user_preference_id", "user_id", "user_preference_type_id", "preference_value", "numeric_value", "is_active",
+    "created_on", "modified_on", "created_by", "modified_by", "row_version", "reminder_time",
+)
+
+
 def scrub_sql(expr: str) -> str:
     """Newline, tab, carriage return and vertical tab replaced by spaces."""
     return f"translate({expr}, chr(10) || chr(9) || chr(13) || chr(11), '    ')"

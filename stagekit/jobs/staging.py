@@ -16,12 +16,19 @@ from stagekit.jobs.common import (
     PREFERENCES_FROM_DATE,
     PREFERENCES_HISTORY,
     PREFERENCES_KEY,
+    PREFERENCES_SNAPSHOT,
     PREFERENCES_TARGET,
     PREFERENCES_VERSIONS,
     catalog,
     descriptors,
 )
-from stagekit.jobs.sqltext import NIGHTLY_AUDIT_SQL, conformed_preferences_sql, cut_sql, scrub_sql
+from stagekit.jobs.sqltext import (
+    NIGHTLY_AUDIT_SQL,
+    PREFERENCE_COLUMNS,
+    conformed_preferences_sql,
+    cut_sql,
+    scrub_sql,
+)
 from stagekit.operators.audit import add_audit_columns
 from stagekit.operators.merge import upsert_by_key as upsert
 from stagekit.operators.quality import ReconciliationError
@@ -39,6 +46,7 @@ from stagekit.sqljobs import run_job
 from stagekit.staging import TableLoad, stage_many, stage_table
 from stagekit.staging.history import stage_with_history
 from stagekit.staging.repair import repair_table
+from stagekit.staging.snapshots import capture_changes
 from stagekit.staging.versioned import since_last_load, stage_version
 
 # Orders staged in two runs: everything undated or before 1999 first, then orders changed after the bound.
@@ -246,11 +254,20 @@ def clone_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _conformed_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = select_columns(descriptors(spark, data_dir, "user_preferences"))
+    return conform(read_table(spark, data_dir, "user_preferences"), columns)
+
+
+def capture_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preference rows added, changed and removed since the stored snapshot, whatever their dates say."""
+    current = _conformed_preferences(spark, data_dir)
+    return capture_changes(spark, PREFERENCES_SNAPSHOT, current, PREFERENCES_KEY[0])
+
+
 def repair_staging_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the preference target in line with its source, keeping keys that are already right."""
-    cols = select_columns(descriptors(spark, data_dir, "user_preferences"))
-    source = conform(read_table(spark, data_dir, "user_preferences"), cols)
-    return repair_table(spark, PREFERENCES_TARGET, source, PREFERENCES_KEY[0], NIGHTLY)
+    return repair_table(spark, PREFERENCES_TARGET, _conformed_preferences(spark, data_dir), PREFERENCES_KEY[0], NIGHTLY)
 
 
 def build_preference_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,10 +383,6 @@ union all
 select * from batch
 """
 
-PREFERENCE_COLUMNS = (
-    "user_preference_id", "user_id", "user_preference_type_id", "preference_value", "numeric_value", "is_active",
-    "created_on", "modified_on", "created_by", "modified_by", "row_version", "reminder_time",
-)
 SAME_PREFERENCE_SQL = " and ".join(f"b.{c} is not distinct from t.{c}" for c in PREFERENCE_COLUMNS)
 
 REPLACED_PREFERENCES_SQL = f"""
@@ -411,6 +424,18 @@ select *, {NIGHTLY_AUDIT_SQL}
 from ({conformed_preferences_sql()}) where is_active = 0
 """
 
+SNAPSHOT_CHANGES_SQL = f"""
+with s as (select * from ({conformed_preferences_sql()})),
+t as (select {", ".join(PREFERENCE_COLUMNS)} from staged_user_preferences),
+added as (select * from s except all select * from t), removed as (select * from t except all select * from s),
+updated as (select user_preference_id as k from added intersect select user_preference_id from removed)
+select case when user_preference_id in (select k from updated where k is not null) then 'update_after' else 'insert' end as change, *
+from added
+union all
+select case when user_preference_id in (select k from updated where k is not null) then 'update_before' else 'delete' end, *
+from removed
+"""
+
 REPAIRED_PREFERENCES_SQL = f"""
 with s as (select * from ({conformed_preferences_sql()})),
 t as (select * exclude (etl_source_system_cd, etl_row_create_dts, etl_row_update_dts, etl_run_id)
