@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from stagekit.llm.onebit import nearest_by_product
+from stagekit.llm.onebit import nearest_by_product, search_block
 from stagekit.llm.queries import URL_RULES
 from stagekit.llm.urls import host_rule, host_token_rule, judge_urls
 
@@ -61,3 +61,17 @@ def test_nearest_neighbours(spark):
     assert nearest_by_product(df.where("vec_id < 3"), "vec_id = 0").count() == 2
     assert nearest_by_product(df.where("false"), "vec_id = 0").count() == 0
     assert nearest_by_product(df.select("vec_id", "embedding", F.lit(1).alias("is_query")).limit(50), "vec_id = 0").count() <= 20
+
+
+def test_codes_choose_what_is_measured():
+    """Few vectors are measured exactly, and hardly any of the true neighbours is missed."""
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((40, 64))
+    vectors = centres[rng.integers(0, 40, 12_000)] * 0.3 + rng.standard_normal((12_000, 64))
+    ids, asks = np.arange(12_000), np.arange(0, 12_000, 80)
+    found, measured = search_block(ids, vectors, ids[asks], vectors[asks], 20)
+    assert measured < 0.15 * len(asks) * len(ids)
+    exact = vectors[asks] @ vectors.T
+    exact[np.arange(len(asks)), asks] = -np.inf
+    want = {(q, i) for q, row in zip(asks, exact, strict=True) for i in np.argsort(-row)[:20]}
+    assert len(want & set(zip(found["query_id"], found["id"], strict=True))) >= 0.98 * len(want)
