@@ -23,8 +23,9 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from stagekit.llm.common import use_small_batches
 
 SPACE = "▁"
-#: Words and pairs of pieces remembered in each Python process.
-MOST_WORDS, MOST_PAIRS = 200_000, 400_000
+#: Words and pairs of pieces remembered in each Python process. Words are kept in two generations of this
+#: size each: when the newer one is full, it takes the place of the older one.
+MOST_WORDS, MOST_PAIRS = 250_000, 400_000
 
 codecs.register_error("mark-each-byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -76,6 +77,7 @@ class PieceCodec:
         self.surface = [p.replace(SPACE, " ") if self.ids.get(p) == k else None for k, p in enumerate(self.pieces)]
         self.pairs: dict[int, bool] = {}
         self.known: dict[str, tuple[bytes, str]] = {}
+        self.older: dict[str, tuple[bytes, str]] = {}
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging its best neighbours again and again."""
@@ -143,16 +145,19 @@ class PieceCodec:
     def round_trip(self, text: str) -> tuple[np.ndarray, str]:
         """Ids of a text with an end id, and the text that they decode to."""
         ids, parts = [], []
+        known, older = self.known, self.older
         marked = (self.dummy_prefix + text).replace(" ", SPACE) if text else ""
         for word in self.words.findall(marked):
-            found = self.known.get(word)
+            found = known.get(word)
             if found is None:
-                own = self.encode_word(word)
-                found = array("i", own).tobytes(), self._joined(own)
+                found = older.get(word)
+                if found is None:
+                    own = self.encode_word(word)
+                    found = array("i", own).tobytes(), self._joined(own)
                 if len(word) <= 64:
-                    if len(self.known) >= MOST_WORDS:
-                        self.known.clear()
-                    self.known[word] = found
+                    if len(known) >= MOST_WORDS:
+                        self.known, self.older = known, older = {}, known
+                    known[word] = found
             ids.append(found[0])
             parts.append(found[1])
         ids.append(array("i", [self.eos]).tobytes())
