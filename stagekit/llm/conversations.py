@@ -17,7 +17,7 @@ from itertools import batched, groupby, repeat
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -49,7 +49,7 @@ Table = dict[tuple[int, int], tuple[int, str]]
 PIECE = (
     "piece long, costs array<long>, audits array<string>, blank long, duplicate long, truncated long, illegal long, "
     "first_role string, last_role string, first_turn long, last_turn long, n_turns long, "
-    "turns array<struct<role string, text string>>"
+    "turns array<struct<role string, text string>>, is_text boolean"
 )
 REPAIRED = (
     "piece long, turns array<struct<role string, text string>>, report struct<gaps long, blank long, duplicate long, "
@@ -146,23 +146,23 @@ def _in_batches(rows: Iterator[dict], schema: T.StructType) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_pylist(list(some), to_arrow_schema(schema))
 
 
-def _piece(number: int, rows: list[dict], conv: str) -> dict:
-    """One row for neighbouring turns of a conversation: their table, counts and texts."""
+def _piece(number: int, rows: list[dict], conv: str) -> tuple[dict, dict]:
+    """Two rows for neighbouring turns of a conversation: their table and counts, and their texts."""
     faults = [r["fault"] for r in rows]
     initials = [r["role"][:1] for r in rows]
     table = build_up([turn_table(i, f in ("blank", "duplicate"), f == "truncated") for i, f in zip(initials, faults, strict=True)])[-1][0]
     dated = [r["turn"] for r in rows if r["turn"] is not None]
-    return {
-        conv: rows[0]["conv"],
-        "piece": number,
+    own = {conv: rows[0]["conv"], "piece": number}
+    summary = {
+        "is_text": False,
         "costs": [table[p][0] if p in table else None for p in PAIRS],
         "audits": [table[p][1] if p in table else None for p in PAIRS],
         **{f: faults.count(f) for f in ("blank", "duplicate", "truncated")},
         "illegal": sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:], strict=False)),
         "first_role": initials[0], "last_role": initials[-1],
         "first_turn": dated[0] if dated else None, "last_turn": dated[-1] if dated else None, "n_turns": len(set(dated)),
-        "turns": [{"role": r["role"], "text": r["text"]} for r in rows],
     }
+    return own | summary, own | {"is_text": True, "turns": [{"role": r["role"], "text": r["text"]} for r in rows]}
 
 
 def _report(pieces: list[dict]) -> tuple[dict, list[tuple[int, str]]]:
@@ -214,7 +214,8 @@ def repair_conversations(
     order, the smallest of the cheapest. A null role or text counts as a space; null ids are one conversation.
     An empty table gives no rows, and other columns are left out.
 
-    Long conversations are spread over tasks: each task sums up its pieces, and only these tables meet.
+    Long conversations are spread over tasks: each task sums up its pieces, and only these tables meet. Each
+    conversation's pieces stand in order in one partition of the result.
     """
     use_small_batches()
     own_id = T.StructField(conv, rows.schema[conv].dataType)
@@ -238,16 +239,10 @@ def repair_conversations(
         first = TaskContext.get().partitionId() << 32
         runs = (iter(own) for _, own in groupby(single_turns(batches), key=lambda r: r["conv"]))
         cut = (list(some) for own in runs for some in batched(own, PIECE_TURNS))
-        yield from _in_batches((_piece(k, some, conv) for k, some in enumerate(cut, first)), piece)
+        yield from _in_batches((row for k, some in enumerate(cut, first) for row in _piece(k, some, conv)), piece)
 
-    pieces = sorted_.mapInArrow(to_pieces, piece).checkpoint()
     # Each conversation's tables come before its texts, so only tables are ever held together.
-    tables = pieces.withColumn("turns", F.lit(None).cast(piece["turns"].dataType)).withColumn("is_text", F.lit(False))
-    texts = pieces.select(
-        *[F.col(c) if c in (conv, "piece", "turns") else F.lit(None).cast(pieces.schema[c].dataType).alias(c) for c in pieces.columns],
-        F.lit(True).alias("is_text"),
-    )
-    together = tables.unionAll(texts).repartition(conv).sortWithinPartitions(conv, "is_text", "piece")
+    together = sorted_.mapInArrow(to_pieces, piece).repartition(conv).sortWithinPartitions(conv, "is_text", "piece")
 
     def edited(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for (own_id, is_text), part in groupby(_rows(batches), key=lambda r: (r[conv], r["is_text"])):
@@ -261,43 +256,32 @@ def repair_conversations(
     return together.mapInArrow(lambda batches: _in_batches(edited(batches), repaired), repaired)
 
 
-def digest_in_order(rows: DataFrame, key: str, order: str, lines: Column) -> DataFrame:
-    """(key, sha256) of each key's lines, joined by line breaks, over all its rows in order.
+def report_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, repair and a digest of the repaired turns (``role:text`` lines) for each of ``conversations``.
 
-    ``lines`` is an array of strings. The digest is carried from row to row, so no key's lines are held at once.
+    ``rows`` has conv_id, turn, role and text; ``conversations`` the conv_id of all that are to be
+    reported. Those without any row have zeros, an empty audit and the digest of no text.
     """
-    schema = T.StructType([rows.schema[key], T.StructField("sha256", T.StringType())])
-    dealt = rows.select(key, order, lines.alias("lines")).repartition(key).sortWithinPartitions(key, order)
+    repaired = repair_conversations(rows)
+    schema = T.StructType([repaired.schema["conv_id"], repaired.schema["report"], T.StructField("sha256", T.StringType())])
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for own_id, own in groupby(_rows(batches), key=lambda r: r[key]):
+        # The digest is carried from piece to piece, so no conversation is held at once.
+        for own_id, own in groupby(_rows(batches), key=lambda r: r["conv_id"]):
             found, gap = hashlib.sha256(), b""
-            for row in own:
-                for line in row["lines"]:
-                    found.update(gap + line.encode())
+            for piece in own:
+                for turn in piece["turns"]:
+                    found.update(gap + f"{turn['role']}:{turn['text']}".encode())
                     gap = b"\n"
-            yield {key: own_id, "sha256": found.hexdigest()}
-
-    return dealt.mapInArrow(lambda batches: _in_batches(digests(batches), schema), schema)
-
+            yield {"conv_id": own_id, "report": piece["report"], "sha256": found.hexdigest()}
 
-def report_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame:
-    """Faults, repair and a digest of the repaired turns (``role:text`` lines) for each of ``conversations``.
-
-    ``rows`` has conv_id, turn, role and text; ``conversations`` the conv_id of all that are to be
-    reported. Those without any row have zeros, an empty audit and the digest of no text.
-    """
-    found = repair_conversations(rows).checkpoint()
-    lines = F.transform("turns", lambda t: F.concat_ws(":", t["role"], t["text"]))
-    digests = digest_in_order(found, "conv_id", "piece", lines)
-    reports = found.where(F.col("report").isNotNull()).select("conv_id", "report.*")
+    found = repaired.mapInArrow(lambda batches: _in_batches(digests(batches), schema), schema)
+    found = found.withColumnRenamed("conv_id", "own_id")
     ids = conversations.select("conv_id").distinct()
-    for side in (reports, digests.withColumnRenamed("sha256", "repaired_sha256")):
-        own = side.withColumnRenamed("conv_id", "own_id")
-        ids = ids.join(own, F.col("conv_id").eqNullSafe(F.col("own_id")), "left").drop("own_id")
+    joined = ids.join(found, F.col("conv_id").eqNullSafe(F.col("own_id")), "left")
     counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
-    return ids.select(
-        "conv_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
-        F.coalesce("audit", F.lit("")).alias("audit"),
-        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    return joined.select(
+        "conv_id", *[F.coalesce(f"report.{c}", F.lit(0).cast("long")).alias(c) for c in counts],
+        F.coalesce("report.audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
     )
