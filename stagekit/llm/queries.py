@@ -76,8 +76,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda s: s["rank"] == KINDS.index(kind))).cast("long")
 
     return found.select(
-        "doc_id", *[count(k).alias(f"n_{k}") for k in KINDS],
+        "doc_id", *[count(k).alias(f"n_{k}") for k in KINDS if k != "random"],
         F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"),
+        count("random").alias("n_random"),
     )
 
 
@@ -101,7 +102,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL may be used, and the rule that says so."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, "url", URL_RULES).select("page_id", "judged.*")
+    found = ("host", "path", "rule", "verdict", "pattern")
+    return judge_urls(pages, "url", URL_RULES).select("page_id", *[f"judged.{c}" for c in found])
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
