@@ -20,6 +20,7 @@ PREFERENCES_KEY = ("user_preference_id",)
 PREFERENCES_TARGET = "stg_user_preferences"
 PREFERENCES_HISTORY = "hist_user_preferences"
 PREFERENCES_VERSIONS = "versioned_user_preferences"
+PREFERENCES_BUCKETS = "bucketed_user_preferences"
 PREFERENCES_SNAPSHOT = "snapshot_user_preferences"
 # How late a changed row may reach the source.
 LATE_ROWS = dt.timedelta(days=7)

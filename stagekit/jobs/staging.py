@@ -12,6 +12,7 @@ from stagekit.context import RunContext
 from stagekit.jobs.common import (
     LATE_ROWS,
     NIGHTLY,
+    PREFERENCES_BUCKETS,
     PREFERENCES_DATE_FIELDS,
     PREFERENCES_FROM_DATE,
     PREFERENCES_HISTORY,
@@ -35,6 +36,7 @@ from stagekit.operators.quality import ReconciliationError
 from stagekit.plans.catalog import source_descriptors
 from stagekit.plans.columns import conform, select_columns, target_schema
 from stagekit.session import read_table
+from stagekit.sources.buckets import upsert_bucketed
 from stagekit.sources.tables import (
     clone_table,
     read_current,
@@ -150,6 +152,11 @@ def stage_incremental_as_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_version(spark, load, NIGHTLY)[0]
 
 
+def upsert_bucketed_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User 1's conformed preferences upserted into the target stored in buckets by (id, type id)."""
+    return upsert_bucketed(spark, PREFERENCES_BUCKETS, conformed_batch(spark, data_dir, F.col("user_id") == 1))
+
+
 def stage_from_progress(spark: SparkSession, data_dir: str, source: DataFrame, context: RunContext) -> DataFrame:
     """Load what reached ``source``, the preferences, since the last load; rows may be a week late."""
     load = preferences_load(
