@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagekit.jobs.common import NIGHTLY, PREFERENCES_KEY, PREFERENCES_TARGET, descriptors
-from stagekit.jobs.sqltext import NIGHTLY_AUDIT_SQL, conformed_preferences_sql, scrub_sql
+from stagekit.jobs.sqltext import NIGHTLY_AUDIT_SQL, PREFERENCE_COLUMNS, conformed_preferences_sql, scrub_sql
 from stagekit.operators.audit import add_audit_columns
 from stagekit.plans.columns import AUDIT_COLUMNS, select_columns, target_schema
+from stagekit.plans.inference import infer_types
 from stagekit.session import new_run_dir, path_exists, read_table
 from stagekit.sources.delimited import (
     DelimitedFormat,
@@ -150,6 +151,11 @@ def build_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest_documents(read_table(spark, data_dir, "manifests"))
 
 
+def infer_extract_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging type of each field of the extract files, from all their lines."""
+    return infer_types(read_table(spark, data_dir, "extract_lines"), "line", len(PREFERENCE_COLUMNS) + len(AUDIT_COLUMNS))
+
+
 def manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per manifest: entries, distinct urls, listed files that exist, and whether it can load."""
     files = read_table(spark, data_dir, "extract_lines").select(F.col("file_name").alias("url"))
@@ -223,3 +229,22 @@ select user_preference_id, user_id, user_preference_type_id, nullif(preference_v
        nullif(reminder_time, 'None') as reminder_time, {NIGHTLY_AUDIT_SQL}
 from ({conformed_preferences_sql()})
 """
+
+EXTRACT_TYPES_SQL = r"""
+with parts as (select string_split(regexp_replace(line, '\r$', ''), chr(9)) as f from extract_lines),
+v as (select i as position, f[i] as v from parts, range(1, 17) r(i) where len(f) = 16 and f[i] not in ('', 'None')),
+t as (select position, max(strlen(v)) as max_bytes,
+  bool_and(regexp_full_match(v, '[+-]?[0-9]+') and try_cast(v as smallint) is not null) as s,
+  bool_and(regexp_full_match(v, '[+-]?[0-9]+') and try_cast(v as int) is not null) as i,
+  bool_and(regexp_full_match(v, '[+-]?[0-9]+') and try_cast(v as bigint) is not null) as b,
+  bool_and(regexp_full_match(v, '[+-]?[0-9]+([.][0-9]+)?')) as d,
+  bool_and(regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+           and try_cast(v as timestamp) is not null) as ts,
+  max(len(ltrim(regexp_extract(v, '^[+-]?([0-9]+)', 1), '0'))) as pre,
+  max(len(regexp_extract(v, '[.]([0-9]+)$', 1))) as post from v group by 1)
+select cast(r.i as int) as position,
+  case when s then 'smallint' when t.i then 'int' when b then 'bigint'
+       when d and greatest(pre + post, 1) <= 38 then 'decimal(' || greatest(pre + post, 1) || ',' || post || ')'
+       when ts then 'timestamp_ntz' else 'string' end as staging_type, cast(max_bytes as int) as max_bytes
+from range(1, 17) r(i) left join t on t.position = r.i
+"""

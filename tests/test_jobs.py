@@ -19,6 +19,9 @@ WITH_SQL = [
     (reports.missed_late_rows, reports.LATE_ROWS_SQL),
     (reports.column_byte_profile, reports.TEXT_PROFILE_SQL),
     (reports.compare_source_target_rows, reports.COMPARE_BY_KEY_SQL),
+    (reports.reconcile_by_content, reports.DIFFERING_KEYS_SQL),
+    (sql.backfill_job_windows, sql.JOB_WINDOW_COUNTS_SQL),
+    (files.infer_extract_types, files.EXTRACT_TYPES_SQL),
     (reports.count_rows, reports.TABLE_COUNTS_SQL),
     (reports.reconcile_counts, reports.PAIR_RECONCILIATION_SQL),
     (files.export_user_preferences_delimited, files.EXPORTED_LINES_SQL),
