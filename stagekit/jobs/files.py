@@ -35,6 +35,7 @@ from stagekit.sources.manifests import (
     upsert_manifests,
 )
 from stagekit.sources.tables import read_current
+from stagekit.sources.verified import check_files
 
 LOG = logging.getLogger("stagekit.files")
 
@@ -95,6 +96,23 @@ def load_preference_extracts(
     return read_loaded(spark, result, schema), result
 
 
+def load_verified_extracts(
+    spark: SparkSession,
+    data_dir: str,
+    recorded: DataFrame,
+    paths: Sequence[str],
+    *,
+    name_of: Callable[[Column], Column] | None = None,
+    max_errors: int | None = 0,
+) -> DataFrame:
+    """Load extract files only if all are as ``record_files`` recorded them; return the target's rows.
+
+    Raises ``DamagedFiles``, which names those that aren't, before the target changes.
+    """
+    check_files(spark, recorded, paths, name_of)
+    return load_preference_extracts(spark, data_dir, paths, max_errors=max_errors)[0]
+
+
 def load_preference_manifests(
     spark: SparkSession,
     data_dir: str,
