@@ -93,13 +93,15 @@ def anti_join_keys(left: DataFrame, right_keys: DataFrame, keys: Sequence[str])
     hot partition in one task. The extra shuffle carries only distinct key columns.
     """
     keys = list(keys)
-    key_cols = [F.col(f"`{k}`") for k in keys]
-    distinct_keys = (
-        right_keys.select(*key_cols)
-        .filter(~_any_null(keys))
-        .select(*key_cols, F.xxhash64(*key_cols).alias("_key_hash"))
-        .distinct()
-        .drop("_key_hash")
-    )
-    matched_side = left.filter(~_any_null(keys)).join(distinct_keys, on=keys, how="left_anti")
+    matched_side = left.filter(~_any_null(keys)).join(distinct_keys(right_keys, keys), on=keys, how="left_anti")
     return left.filter(_any_null(keys)).unionByName(matched_side.select(*left.columns))
+
+
+def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys without NULLs, in a form that lets a join split a hot key of its other side.
+
+    See ``anti_join_keys`` for why they are grouped together with their hash.
+    """
+    key_cols = [F.col(f"`{k}`") for k in keys]
+    known = rows.select(*key_cols).filter(~_any_null(keys))
+    return known.select(*key_cols, F.xxhash64(*key_cols).alias("_key_hash")).distinct().drop("_key_hash")

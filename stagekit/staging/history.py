@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagekit.context import RunContext
+from stagekit.operators.merge import distinct_keys
 from stagekit.plans.columns import AUDIT_COLUMNS
 from stagekit.sources.tables import clone_table, read_current
 from stagekit.staging.stage import TableLoad, prepare_load, publish_load
@@ -16,7 +17,7 @@ def replaced_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataF
     audit = {name for name, _ in AUDIT_COLUMNS}
     old, new = target.alias("old"), batch.alias("new")
     same = [F.col(f"old.`{c}`").eqNullSafe(F.col(f"new.`{c}`")) for c in target.columns if c not in audit]
-    met = old.join(batch.select(*keys).distinct(), keys, "left_semi").select(*target.columns)
+    met = old.join(distinct_keys(batch, keys), keys, "left_semi").select(*target.columns)
     return met.alias("old").join(new, same, "left_anti")
 
 
