@@ -10,11 +10,12 @@ convert, with the reason and the first failing position.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,7 +133,8 @@ def export_delimited(df: DataFrame, path: str, fmt: DelimitedFormat = DelimitedF
 # ---------------------------------------------------------------- reading lines
 
 
-def _raw_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def raw_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Lines of text files as stored (value), with their file_path and file_block_start."""
     return spark.read.option("lineSep", LINE_SEPARATOR).text(list(dict.fromkeys(paths))).select(
         "value",
         F.col("_metadata.file_path").alias("file_path"),
@@ -159,7 +161,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], *, gzip: bool | None =
     Lines end at ``\\n`` only; one trailing ``\\r`` is dropped. A path listed k times gives its lines
     k times. ``number_lines`` tells how lines are numbered.
     """
-    return _repeat_listed(spark, number_lines(_raw_lines(spark, paths), gzip=gzip), paths)
+    return _repeat_listed(spark, number_lines(raw_lines(spark, paths), gzip=gzip), paths)
 
 
 def place_lines(raw: DataFrame, gzip: bool | None) -> DataFrame:
@@ -321,37 +323,61 @@ def load_delimited(
     limits: dict[str, int | None] | None = None,
     fmt: DelimitedFormat = DelimitedFormat(),
     max_errors: int | None = 0,
-    file_column: str | None = None,
 ) -> LoadResult:
     """Load files by position into ``schema``, quarantine bad lines, and publish within budget.
 
-    A first pass counts good and rejected lines and writes nothing. When the rejects exceed
-    ``max_errors`` (None: any number may be rejected) it raises ``ErrorBudgetExceeded``. Otherwise good
-    rows are written in one pass without a join; only rejected lines are numbered.
+    With an error budget, a first pass counts good and rejected lines and writes nothing. When the
+    rejects exceed ``max_errors`` it raises ``ErrorBudgetExceeded``. With None any number may be rejected,
+    so the pass that writes the good rows counts too. Only rejected lines are numbered.
 
     The target table (when named) is switched to the good rows. With ``keys`` its old rows whose key
-    equals no good row's key stay beside them, as in ``upsert_by_key``. ``file_column`` names a column
-    that tells each good row's file; it is for loads without a target.
+    equals no good row's key stay beside them, as in ``upsert_by_key``.
     """
     if keys is not None and (target is None or not keys):
         raise MissingKeys("an upsert from files needs a target and at least one key column")
-    lines = place_lines(_raw_lines(spark, paths), fmt.gzip)
+    lines = place_lines(raw_lines(spark, paths), fmt.gzip)
     parsed = parse_lines(_repeat_listed(spark, lines, paths), schema, limits, fmt)
+    return load_parsed(parsed, lines, schema, target=target, keys=keys, max_errors=max_errors)
+
+
+def load_parsed(
+    parsed: DataFrame,
+    lines: DataFrame,
+    schema: T.StructType,
+    *,
+    target: str | None = None,
+    keys: Sequence[str] | None = None,
+    max_errors: int | None = 0,
+    file_column: str | None = None,
+) -> LoadResult:
+    """Load lines that ``parse_lines`` split, as ``load_delimited`` does; ``lines`` are all placed lines.
+
+    ``file_column`` names a column that tells each good row's file; it is for loads without a target.
+    """
+    spark = parsed.sparkSession
     good = F.col("reason").isNull()
-    counts = parsed.agg(F.count_if(good).alias("good"), F.count_if(~good).alias("rejected")).first()
-    loaded, rejected = int(counts["good"]), int(counts["rejected"])
-    if max_errors is not None and rejected > max_errors:
-        raise ErrorBudgetExceeded(rejected, max_errors, loaded)
+    counts = [F.count_if(good).alias("good"), F.count_if(~good).alias("rejected")]
+    seen = None
+    if max_errors is None:
+        seen = Observation(f"load_{uuid.uuid4().hex}")
+        written = parsed.observe(seen, *counts)
+    else:
+        written = parsed
+        loaded, rejected = parsed.agg(*counts).first()
+        if rejected > max_errors:
+            raise ErrorBudgetExceeded(rejected, max_errors, loaded)
     attempt = new_run_dir(spark, f"loads/{target or 'delimited'}")
     good_dir, bad_dir = f"{attempt}/good", f"{attempt}/rejected"
     own = [F.col("source_file").alias(file_column)] if file_column else []
-    rows = parsed.filter(good).select(*own, "values.*")
+    rows = written.filter(good).select(*own, "values.*")
     if keys:
         current = read_current(spark, target)
         schema = current.schema
         write_upsert(current, rows, keys, good_dir)
     else:
         rows.write.parquet(good_dir)
+    if seen:
+        loaded, rejected = seen.get["good"], seen.get["rejected"]
     if rejected:
         number_rejects(parsed, lines).write.parquet(bad_dir)
     if target is not None:

@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagekit.operators.merge import MissingKeys, write_upsert
+from stagekit.operators.merge import MissingKeys, distinct_keys, write_upsert
 from stagekit.session import new_run_dir, path_exists
 from stagekit.sources.delimited import (
     DelimitedFormat,
     LoadResult,
     load_delimited,
+    load_parsed,
+    parse_lines,
+    place_lines,
+    raw_lines,
     read_loaded,
     read_quarantine,
 )
@@ -25,6 +29,8 @@ from stagekit.sources.tables import WrittenVersion, publish, read_current
 
 
 LOG = logging.getLogger("stagekit.manifests")
+#: Files or manifests that one warning names.
+MOST_LOGGED = 20
 
 
 class MissingManifestFiles(FileNotFoundError):
@@ -126,14 +132,25 @@ def read_manifests(spark: SparkSession, location: str) -> DataFrame:
 
 @dataclass
 class ManifestRows:
-    """What a load of several manifests read, and what it could not."""
+    """What a load of several manifests read, and what it could not.
+
+    ``missing`` has a row (manifest_id, url) for each listed file that does not exist, ``over_budget`` a row
+    (manifest_id, rejected) for each manifest with too many rejected lines.
+    """
 
     rows: DataFrame
-    missing: dict[int, list[str]]
-    over_budget: dict[int, int]
+    missing: DataFrame
+    over_budget: DataFrame
     files: LoadResult | None
 
 
+def _warn(problem: str, found: DataFrame) -> None:
+    """Log the first rows of ``found``, if it has any."""
+    some = found.orderBy(*found.columns).limit(MOST_LOGGED).collect()
+    if some:
+        LOG.warning("manifests cannot load; %s, the first being: %s", problem, [tuple(r) for r in some])
+
+
 def load_manifests(
     spark: SparkSession,
     entries: DataFrame,
@@ -152,39 +169,43 @@ def load_manifests(
     manifest with a missing file gives no row. Each file is read once, however many manifests list it,
     and its rows appear once for every entry. A manifest with more than ``max_errors`` rejected lines
     gives no row either.
+
+    Lists of files stay distributed: the scan skips files outside the range of the listed paths, and a
+    join leaves out the lines of unlisted files within it.
     """
-    listing = spark.read.format("binaryFile").load(folder)  # contents are not read
-    files = listing.select("path", url_of(F.col("_metadata.file_path")).alias("url"))
-    status = manifest_coverage(entries, files.select("url")).select("manifest_id", "loadable")
-    lost = entries.join(files.select("url").distinct(), "url", "left_anti").distinct()
-    missing: dict[int, list[str]] = {}
-    for r in lost.orderBy("manifest_id", "url").toLocalIterator():
-        missing.setdefault(r["manifest_id"], []).append(r["url"])
-    for name, urls in missing.items():
-        LOG.warning("manifest %s cannot load; missing files: %s", name, urls)
-    listed = (
-        entries.join(status.where("loadable"), "manifest_id")
-        .groupBy("manifest_id", "url")
-        .agg(F.count(F.lit(1)).alias("_copies"))
+    path = F.col("_metadata.file_path")
+    listing = spark.read.format("binaryFile").load(folder).select(path.alias("path"))  # contents are not read
+    files = listing.groupBy(url_of(F.col("path")).alias("url")).agg(
+        F.min("path").alias("low"), F.max("path").alias("high"),
+        F.min(F.when(~F.col("path").endswith(".gz"), F.col("path"))).alias("plain"),
     )
-    # Spark's reader takes the files' paths as a list, as long as the folder's listing at most.
-    wanted = [r["path"] for r in files.join(listed.select("url").distinct(), "url", "left_semi").collect()]
-    if not wanted:
+    copies = entries.groupBy("manifest_id", "url").agg(F.count(F.lit(1)).alias("_copies"))
+    copies = copies.join(files, "url", "left").checkpoint()  # one view of what exists, for all that follows
+    missing = copies.where("low IS NULL").select("manifest_id", "url")
+    _warn("files are missing", missing)
+    complete = copies.groupBy("manifest_id").agg(F.count_if(F.col("low").isNull()).alias("n")).where("n = 0")
+    listed = copies.join(complete, "manifest_id", "left_semi")
+    none_over = spark.createDataFrame([], "manifest_id bigint, rejected bigint")
+    low, high, plain = listed.agg(F.min("low"), F.max("high"), F.min("plain")).first()
+    if low is None:
         empty = spark.createDataFrame([], T.StructType([T.StructField("manifest_id", T.LongType()), *schema.fields]))
-        return ManifestRows(empty, missing, {}, None)
-    result = load_delimited(
-        spark, wanted, schema, limits=limits, fmt=fmt, max_errors=None, file_column="_file"
-    )
-    over: dict[int, int] = {}
+        return ManifestRows(empty, missing, none_over, None)
+    if fmt.gzip and plain is not None:
+        raise ValueError(f"gzip file without .gz suffix: {plain}")
+    lines = place_lines(raw_lines(spark, [folder]).where(F.col("file_path").between(low, high)), None)
+    lines = lines.withColumn("url", url_of(F.col("source_file")))
+    lines = lines.join(distinct_keys(listed, ["url"]), "url", "left_semi").drop("url")
+    result = load_parsed(parse_lines(lines, schema, limits, fmt), lines, schema, max_errors=None, file_column="_file")
+    over = none_over
     if max_errors is not None and result.rejected:
         bad = read_quarantine(spark, result).groupBy(url_of(F.col("source_file")).alias("url")).count()
-        sums = bad.join(listed, "url").groupBy("manifest_id").agg(F.sum(F.col("count") * F.col("_copies")).alias("n"))
-        over = {r["manifest_id"]: r["n"] for r in sums.where(F.col("n") > max_errors).collect()}
-        for name, n in over.items():
-            LOG.warning("manifest %s cannot load; %d rejected lines exceed %d", name, n, max_errors)
-        listed = listed.where(~F.col("manifest_id").isin(list(over))) if over else listed
+        sums = bad.join(listed, "url").groupBy("manifest_id").agg(F.sum(F.col("count") * F.col("_copies")).alias("rejected"))
+        over = sums.where(F.col("rejected") > max_errors).checkpoint()
+        _warn(f"more than {max_errors} lines are rejected", over)
+        listed = listed.join(over, "manifest_id", "left_anti")
     kept = T.StructType([T.StructField("_file", T.StringType()), *schema.fields])
-    rows = read_loaded(spark, result, kept).withColumn("url", url_of(F.col("_file"))).join(listed, "url")
+    rows = read_loaded(spark, result, kept).withColumn("url", url_of(F.col("_file")))
+    rows = rows.join(listed.select("manifest_id", "url", "_copies"), "url")
     rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")))
     return ManifestRows(rows.select("manifest_id", *schema.fieldNames()), missing, over, result)
 

@@ -158,13 +158,41 @@ def test_manifests_load_as_if_one_by_one(spark, scratch, target):
         spark, spark.createDataFrame(entries, "manifest_id long, url string"), scratch, spark.table(target).schema,
         url_of=lambda path: F.regexp_extract(path, "([^/]*)[.]gz$", 1), max_errors=2,
     )
-    assert (loaded.missing, loaded.over_budget) == ({3: ["none"]}, {})
+    assert [tuple(r) for r in loaded.missing.collect()] == [(3, "none")] and loaded.over_budget.count() == 0
     upsert_manifests(spark, loaded, target, ["id"])
     assert _pairs(read_current(spark, target)) == [
         (1, "b"), (1, "b"), (2, "c"), (5, "a"), (None, "b"), (None, "b"), (None, "d"),
     ]
 
 
+def test_manifests_leave_unlisted_files_alone(spark, scratch):
+    for name, text in {"b": "1\tx\n", "c": "2\tx\n3\n", "d": "4\tx\n5\n6\n"}.items():
+        _gz(f"{scratch}/{name}.gz", text)
+    for name in ("a.gz", "z.gz", "c.txt"):  # made-up files that no load could read, or may not
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write("not compressed\n")
+    entries = spark.createDataFrame([(1, "b.gz"), (1, "d.gz"), (2, "c.gz"), (2, "b.gz"), (3, None)], "manifest_id long, url string")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
+    loaded = load_manifests(spark, entries, scratch, schema, url_of=lambda path: F.substring_index(path, "/", -1), max_errors=1)
+    assert [tuple(r) for r in loaded.missing.collect()] == [(3, None)]
+    assert [tuple(r) for r in loaded.over_budget.collect()] == [(1, 2)]
+    assert sorted(map(tuple, loaded.rows.collect())) == [(2, 1, "x"), (2, 2, "x")]
+    assert (loaded.files.loaded, loaded.files.rejected) == (3, 3)
+    bad = read_quarantine(spark, loaded.files).collect()
+    assert sorted((r["source_file"][-4:], r["line_no"]) for r in bad) == [("c.gz", 2), ("d.gz", 2), ("d.gz", 3)]
+    with pytest.raises(ValueError, match="suffix"):
+        named = spark.createDataFrame([(1, "c.txt")], "manifest_id long, url string")
+        load_manifests(spark, named, scratch, schema, url_of=lambda path: F.substring_index(path, "/", -1))
+
+
+def test_a_load_without_budget_reads_its_files_once(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    path = _gz(f"{scratch}/a.gz", "1\n2\nx\n")
+    result = load_delimited(spark, [path, path], schema, max_errors=None)
+    assert (result.loaded, result.rejected) == (4, 2)
+    assert sorted(r["id"] for r in read_loaded(spark, result, schema).collect()) == [1, 1, 2, 2]
+
+
 def test_a_second_repair_changes_nothing(spark, target):
     replace_table(spark, target, add_audit_columns(read_current(spark, target), RunContext.now()))
     source = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c"), (2, "c"), (3, "e")], "id long, v string")
